@@ -243,3 +243,49 @@ __all__ = [
     "key_list_report", "landing_lag_report", "parse_fetches", "passage_offset_check", "read_keys", "refetch_changes",
     "stage_audit", "unfetched_keys", "upsert_corpus",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the tables.
+
+READ_KEYS_SQL = r"""
+SELECT DISTINCT k AS doc_id FROM (
+  SELECT regexp_replace(raw_key, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS k FROM key_lines) WHERE k <> ''
+"""
+
+KEY_LIST_REPORT_SQL = r"""
+WITH r AS (SELECT DISTINCT list_name, line_no, regexp_replace(raw_key, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS k FROM key_lines)
+SELECT list_name, count(DISTINCT line_no) AS lines,
+  count(DISTINCT line_no) FILTER (WHERE k = '') AS blank,
+  count(DISTINCT line_no) FILTER (WHERE k <> '' AND NOT regexp_full_match(k, '[0-9]+')) AS malformed,
+  count(DISTINCT k) FILTER (WHERE k <> '') AS distinct_keys,
+  count(DISTINCT line_no) FILTER (WHERE k <> '') - count(DISTINCT k) FILTER (WHERE k <> '') AS repeated
+FROM r GROUP BY list_name
+"""
+
+CURRENT_FETCHES_SQL = """
+WITH ok AS (SELECT DISTINCT fetch_id, doc_id, fetched_at FROM bioc_fetches WHERE http_status = 200 AND xml IS NOT NULL AND xml <> ''),
+best AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM ok),
+n AS (SELECT doc_id, count(DISTINCT fetch_id) AS n_fetches FROM bioc_fetches GROUP BY doc_id)
+SELECT b.doc_id, b.fetch_id, b.fetched_at, n.n_fetches FROM best b JOIN n USING (doc_id) WHERE rn = 1
+"""
+
+UNFETCHED_KEYS_SQL = r"""
+WITH keys AS (SELECT DISTINCT k AS doc_id FROM (
+  SELECT regexp_replace(raw_key, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS k FROM key_lines) WHERE k <> ''),
+f AS (SELECT DISTINCT * FROM bioc_fetches),
+last AS (SELECT doc_id, error, row_number() OVER (PARTITION BY doc_id ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM f),
+agg AS (SELECT doc_id, count(DISTINCT fetch_id) AS attempts,
+  bool_or(http_status = 200 AND xml IS NOT NULL AND xml <> '') AS ok FROM f GROUP BY doc_id)
+SELECT k.doc_id, CASE WHEN agg.doc_id IS NULL THEN 'never_fetched' ELSE 'failed' END AS reason,
+  coalesce(agg.attempts, 0) AS attempts, last.error AS last_error
+FROM keys k LEFT JOIN agg USING (doc_id) LEFT JOIN last ON last.doc_id = k.doc_id AND last.rn = 1
+WHERE coalesce(agg.ok, false) = false
+"""
+
+LANDING_LAG_REPORT_SQL = """
+WITH f AS (SELECT DISTINCT fetch_id, fetched_at, landed_at FROM bioc_fetches),
+l AS (SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day,
+  CAST(floor((epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000.0) AS BIGINT) AS lag FROM f)
+SELECT day, count(*) AS fetches, count(*) FILTER (WHERE lag > 86400) AS late, max(lag) AS max_lag_seconds FROM l GROUP BY day
+"""

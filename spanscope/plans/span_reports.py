@@ -285,3 +285,188 @@ def decode_properties(
 ) -> DataFrame:
     """Every entity row with its attribute string decoded into a ``properties`` map."""
     return with_properties(entities(spark, data_dir), props, decode)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the tables; each states what the job
+# above returns, written independently of it.
+
+DECODED_ENTITIES_SQL = """
+decoded AS (
+  SELECT *,
+    url_decode(substr(list_filter(string_split(other, '&'), lambda x: starts_with(x, 'identifier='))[-1], 12)) AS identifier,
+    url_decode(substr(list_filter(string_split(other, '&'), lambda x: starts_with(x, 'orig='))[-1], 6)) AS orig
+  FROM entity_spans
+),
+anchors AS (
+  SELECT identifier FROM decoded
+  WHERE annot_type = 'gene' AND identifier IS NOT NULL AND identifier <> ''
+  GROUP BY identifier ORDER BY count(*) DESC, identifier LIMIT 2
+)"""
+
+FREQUENCY_SELECT_SQL = """
+SELECT identifier, coalesce(list_sort(list_distinct(list(orig) FILTER (WHERE orig IS NOT NULL))), []) AS labels,
+       count(identifier) AS count
+FROM hits GROUP BY identifier"""
+
+CORPUS_STATS_SQL = """
+SELECT 'documents' AS measure, count(*) FILTER (WHERE annot_type = 'document') AS value FROM section_spans
+UNION ALL SELECT 'sections', count(*) FROM section_spans
+UNION ALL SELECT 'entities', count(*) FROM entity_spans
+UNION ALL SELECT 'sentences', count(*) FROM sentence_spans
+"""
+
+DOCUMENTS_PER_YEAR_SQL = """
+SELECT url_decode(substr(list_filter(string_split(other, '&'), lambda x: starts_with(x, 'year='))[-1], 6)) AS year,
+       count(*) AS count
+FROM section_spans WHERE annot_type = 'document' GROUP BY 1
+"""
+
+ENTITY_FREQUENCIES_SQL = f"WITH {DECODED_ENTITIES_SQL}, hits AS (SELECT * FROM decoded) {FREQUENCY_SELECT_SQL}"
+
+TITLE_COOCCURRENCE_SQL = f"""
+WITH {DECODED_ENTITIES_SQL},
+anchor_titles AS (
+  SELECT * FROM section_spans t WHERE t.annot_type = 'title' AND EXISTS (
+    SELECT 1 FROM decoded a WHERE a.doc_id = t.doc_id AND a.identifier IN (SELECT identifier FROM anchors)
+      AND t.start_offset <= a.start_offset AND a.end_offset <= t.end_offset)
+),
+hits AS (
+  SELECT * FROM decoded m WHERE m.annot_type = 'disease' AND EXISTS (
+    SELECT 1 FROM anchor_titles t WHERE t.doc_id = m.doc_id
+      AND t.start_offset <= m.start_offset AND m.end_offset <= t.end_offset)
+)
+{FREQUENCY_SELECT_SQL}
+"""
+
+NEARBY_ENTITIES_SQL = f"""
+WITH {DECODED_ENTITIES_SQL},
+a AS (SELECT * FROM decoded WHERE identifier IN (SELECT identifier FROM anchors)),
+hits AS (
+  SELECT DISTINCT ON (doc_id, annot_set, annot_type, start_offset, end_offset, annot_id) *
+  FROM decoded m WHERE m.annot_type = 'cellline' AND (
+    EXISTS (SELECT 1 FROM a WHERE a.doc_id = m.doc_id AND a.start_offset - m.end_offset >= 0 AND a.start_offset - m.end_offset < 30)
+    OR EXISTS (SELECT 1 FROM a WHERE a.doc_id = m.doc_id AND m.start_offset - a.end_offset >= 0 AND m.start_offset - a.end_offset < 30))
+)
+{FREQUENCY_SELECT_SQL}
+"""
+
+SENTENCE_GENES_SQL = f"""
+WITH {DECODED_ENTITIES_SQL},
+anchor_sentences AS (
+  SELECT DISTINCT a.identifier AS anchor, s.doc_id, s.start_offset, s.end_offset
+  FROM sentence_spans s JOIN decoded a ON a.doc_id = s.doc_id
+    AND s.start_offset <= a.start_offset AND a.end_offset <= s.end_offset
+  WHERE a.identifier IN (SELECT identifier FROM anchors)
+),
+genes AS (SELECT *, row_number() OVER () AS rid FROM decoded WHERE annot_type = 'gene'),
+hits AS (
+  SELECT DISTINCT g.rid, s.anchor, g.identifier, g.orig FROM genes g JOIN anchor_sentences s
+    ON s.doc_id = g.doc_id AND s.start_offset <= g.start_offset AND g.end_offset <= s.end_offset
+)
+SELECT anchor, identifier, coalesce(list_sort(list_distinct(list(orig) FILTER (WHERE orig IS NOT NULL))), []) AS labels,
+       count(identifier) AS count
+FROM hits GROUP BY anchor, identifier
+"""
+
+TITLE_ENTITIES_SQL = f"""
+WITH {DECODED_ENTITIES_SQL},
+hits AS (
+  SELECT * FROM decoded m WHERE m.annot_type = 'gene' AND EXISTS (
+    SELECT 1 FROM section_spans t WHERE t.annot_type = 'title' AND t.doc_id = m.doc_id
+      AND t.start_offset <= m.start_offset AND m.end_offset <= t.end_offset)
+)
+{FREQUENCY_SELECT_SQL}
+"""
+
+ABSTRACT_ENTITIES_SQL = TITLE_ENTITIES_SQL.replace("t.annot_type = 'title'", "t.annot_type = 'abstract'")
+
+SENTENCE_COOCCURRENCE_SQL = f"""
+WITH {DECODED_ENTITIES_SQL},
+anchor_sentences AS (
+  SELECT * FROM sentence_spans s WHERE EXISTS (
+    SELECT 1 FROM decoded a WHERE a.doc_id = s.doc_id AND a.identifier IN (SELECT identifier FROM anchors)
+      AND s.start_offset <= a.start_offset AND a.end_offset <= s.end_offset)
+),
+hits AS (
+  SELECT * FROM decoded m WHERE m.annot_type = 'cellline' AND EXISTS (
+    SELECT 1 FROM anchor_sentences s WHERE s.doc_id = m.doc_id
+      AND s.start_offset <= m.start_offset AND m.end_offset <= s.end_offset)
+)
+{FREQUENCY_SELECT_SQL}
+"""
+
+TOP_IDENTIFIERS_PER_TYPE_SQL = f"""
+WITH {DECODED_ENTITIES_SQL},
+c AS (SELECT annot_type, identifier, count(*) AS count FROM decoded WHERE identifier IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY annot_type ORDER BY count DESC, identifier) AS rank FROM c)
+SELECT annot_type, CAST(rank AS INTEGER) AS rank, identifier, count FROM r WHERE rank <= 5
+"""
+
+DOCUMENT_FREQUENCY_SQL = f"""
+WITH {DECODED_ENTITIES_SQL},
+d AS (SELECT DISTINCT doc_id, annot_set, annot_type, start_offset, end_offset, annot_id, identifier FROM decoded WHERE identifier IS NOT NULL)
+SELECT identifier, count(DISTINCT doc_id) AS n_documents, count(*) AS n_mentions FROM d GROUP BY identifier
+"""
+
+YEAR_OF_DOCUMENT_SQL = """
+years AS (
+  SELECT DISTINCT doc_id,
+    url_decode(substr(list_filter(string_split(other, '&'), lambda x: starts_with(x, 'year='))[-1], 6)) AS year
+  FROM section_spans WHERE annot_type = 'document'
+)"""
+
+ENTITY_YEAR_TREND_SQL = f"""
+WITH {DECODED_ENTITIES_SQL}, {YEAR_OF_DOCUMENT_SQL},
+d AS (SELECT DISTINCT doc_id, annot_set, annot_type, start_offset, end_offset, annot_id, identifier FROM decoded WHERE identifier IS NOT NULL)
+SELECT d.identifier, y.year, count(*) AS n_mentions, count(DISTINCT d.doc_id) AS n_documents
+FROM d LEFT JOIN years y USING (doc_id) GROUP BY ALL
+"""
+
+FIRST_YEAR_PER_IDENTIFIER_SQL = f"""
+WITH {DECODED_ENTITIES_SQL}, {YEAR_OF_DOCUMENT_SQL},
+d AS (SELECT DISTINCT doc_id, identifier FROM decoded WHERE identifier IS NOT NULL),
+j AS (SELECT d.identifier, y.year, d.doc_id FROM d JOIN years y USING (doc_id) WHERE regexp_full_match(y.year, '[0-9]{{4}}')),
+f AS (SELECT identifier, min(year) AS first_year FROM j GROUP BY identifier)
+SELECT f.identifier, f.first_year, count(DISTINCT j.doc_id) AS n_documents
+FROM f JOIN j ON j.identifier = f.identifier AND j.year = f.first_year GROUP BY ALL
+"""
+
+TYPE_MIX_PER_DOCUMENT_SQL = """
+WITH d AS (SELECT DISTINCT doc_id, annot_set, annot_type, start_offset, end_offset, annot_id FROM entity_spans),
+docs AS (SELECT doc_id FROM section_spans UNION SELECT doc_id FROM entity_spans)
+SELECT docs.doc_id,
+  count(d.doc_id) FILTER (WHERE annot_type = 'gene') AS gene,
+  count(d.doc_id) FILTER (WHERE annot_type = 'disease') AS disease,
+  count(d.doc_id) FILTER (WHERE annot_type = 'chemical') AS chemical,
+  count(d.doc_id) FILTER (WHERE annot_type = 'species') AS species,
+  count(d.doc_id) FILTER (WHERE annot_type = 'cellline') AS cellline,
+  count(d.doc_id) FILTER (WHERE annot_type = 'mutation') AS mutation,
+  count(d.doc_id) FILTER (WHERE annot_type NOT IN ('gene','disease','chemical','species','cellline','mutation')) AS other_types,
+  count(d.doc_id) AS total
+FROM docs LEFT JOIN d USING (doc_id) GROUP BY docs.doc_id
+"""
+
+YEAR_TYPE_ROLLUP_SQL = f"""
+WITH {YEAR_OF_DOCUMENT_SQL},
+d AS (SELECT DISTINCT doc_id, annot_set, annot_type, start_offset, end_offset, annot_id FROM entity_spans),
+j AS (SELECT y.year, d.annot_type FROM d LEFT JOIN years y USING (doc_id))
+SELECT 'detail' AS level, year, annot_type, count(*) AS n_mentions FROM j GROUP BY year, annot_type
+UNION ALL SELECT 'year', year, NULL, count(*) FROM j GROUP BY year
+UNION ALL SELECT 'total', NULL, NULL, count(*) FROM j
+"""
+
+AMBIGUOUS_SURFACE_FORMS_SQL = f"""
+WITH {DECODED_ENTITIES_SQL},
+d AS (SELECT DISTINCT doc_id, annot_set, annot_type, start_offset, end_offset, annot_id, lower(orig) AS form, identifier
+      FROM decoded WHERE orig IS NOT NULL AND identifier IS NOT NULL AND identifier <> '')
+SELECT form, list_sort(list_distinct(list(identifier))) AS identifiers, count(*) AS n_mentions
+FROM d GROUP BY form HAVING count(DISTINCT identifier) >= 2
+"""
+
+BOOLEAN_DOCUMENT_SEARCH_SQL = f"""
+WITH {DECODED_ENTITIES_SQL}
+SELECT doc_id, count(*) FILTER (WHERE identifier IN (SELECT identifier FROM anchors)) AS matched_mentions
+FROM decoded GROUP BY doc_id
+HAVING count(DISTINCT identifier) FILTER (WHERE identifier IN (SELECT identifier FROM anchors)) = (SELECT count(*) FROM anchors)
+"""

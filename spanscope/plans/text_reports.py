@@ -276,3 +276,92 @@ def dictionary_tagging(spark: SparkSession, data_dir: str, min_length: int = 3)
     return found.join(hit, ["doc_id", "start_offset", "end_offset", "form"], "left_anti").select(
         "doc_id", F.col("start_offset").cast("bigint"), F.col("end_offset").cast("bigint"), "form", "identifier", "annot_type"
     ).dropDuplicates(["doc_id", "start_offset", "end_offset", "form"])
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the tables.
+
+HYDRATE_ENTITY_LAYER_SQL = """
+SELECT e.doc_id, e.annot_set, e.annot_type, e.start_offset, e.end_offset, e.annot_id,
+  CASE WHEN t.doc_id IS NULL THEN NULL
+       WHEN least(e.end_offset, length(t.text)) <= greatest(e.start_offset, 0) THEN ''
+       ELSE substring(t.text, greatest(e.start_offset, 0) + 1, least(e.end_offset, length(t.text)) - greatest(e.start_offset, 0)) END AS text
+FROM entity_spans e LEFT JOIN doc_texts t USING (doc_id)
+"""
+
+SPAN_BOUNDS_CHECK_SQL = """
+WITH rows AS (
+  SELECT DISTINCT doc_id, annot_set, annot_type, start_offset, end_offset, annot_id FROM (
+    SELECT * FROM section_spans UNION ALL SELECT * FROM entity_spans UNION ALL SELECT * FROM sentence_spans)
+), j AS (
+  SELECT r.*, CASE WHEN t.doc_id IS NULL THEN 'no_text' WHEN r.start_offset < 0 THEN 'negative_start'
+    WHEN r.end_offset < r.start_offset THEN 'inverted' WHEN r.end_offset > length(t.text) THEN 'past_end' END AS problem
+  FROM rows r LEFT JOIN doc_texts t USING (doc_id)
+)
+SELECT * FROM j WHERE problem IS NOT NULL
+"""
+
+HYDRATE_MISMATCH_SQL = """
+WITH d AS (
+  SELECT DISTINCT doc_id, annot_set, annot_type, start_offset, end_offset, annot_id,
+    url_decode(substr(list_filter(string_split(other, '&'), lambda x: starts_with(x, 'orig='))[-1], 6)) AS orig
+  FROM entity_spans
+), j AS (
+  SELECT d.*, CASE WHEN least(d.end_offset, length(t.text)) <= greatest(d.start_offset, 0) THEN ''
+    ELSE substring(t.text, greatest(d.start_offset, 0) + 1, least(d.end_offset, length(t.text)) - greatest(d.start_offset, 0)) END AS covered
+  FROM d JOIN doc_texts t USING (doc_id) WHERE d.orig IS NOT NULL
+)
+SELECT doc_id, annot_id, start_offset, end_offset, orig, covered FROM j WHERE covered <> orig
+"""
+
+DOCUMENT_LENGTH_STATS_SQL = """
+WITH years AS (
+  SELECT DISTINCT doc_id,
+    url_decode(substr(list_filter(string_split(other, '&'), lambda x: starts_with(x, 'year='))[-1], 6)) AS year
+  FROM section_spans WHERE annot_type = 'document'
+), ns AS (
+  SELECT doc_id, count(*) AS n FROM (SELECT DISTINCT doc_id, annot_set, annot_type, start_offset, end_offset, annot_id FROM sentence_spans) GROUP BY doc_id
+)
+SELECT y.year, count(*) AS n_documents, min(length(t.text)) AS min_length, max(length(t.text)) AS max_length,
+  avg(length(t.text)) AS mean_length, avg(coalesce(ns.n, 0)) AS mean_sentences
+FROM doc_texts t LEFT JOIN years y USING (doc_id) LEFT JOIN ns USING (doc_id) GROUP BY y.year
+"""
+
+DUPLICATE_TEXTS_SQL = """
+WITH g AS (SELECT text, min(doc_id) AS group_id, count(*) AS group_size FROM doc_texts GROUP BY text HAVING count(*) >= 2)
+SELECT t.doc_id, g.group_id, g.group_size FROM doc_texts t JOIN g USING (text)
+"""
+
+CROSS_SENTENCE_MENTIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM entity_spans)
+SELECT doc_id, annot_type, start_offset, end_offset, annot_id,
+  url_decode(substr(list_filter(string_split(other, '&'), lambda x: starts_with(x, 'identifier='))[-1], 12)) AS identifier
+FROM d m WHERE EXISTS (SELECT 1 FROM sentence_spans s WHERE s.doc_id = m.doc_id)
+  AND NOT EXISTS (SELECT 1 FROM sentence_spans s WHERE s.doc_id = m.doc_id
+    AND s.start_offset <= m.start_offset AND m.end_offset <= s.end_offset)
+"""
+
+OVERLAPPING_MENTIONS_SQL = """
+WITH d AS (SELECT DISTINCT doc_id, annot_type, start_offset, end_offset, annot_id FROM entity_spans)
+SELECT a.doc_id, a.annot_id AS a_annot_id, a.start_offset AS a_start, a.end_offset AS a_end, a.annot_type AS a_type,
+       b.annot_id AS b_annot_id, b.start_offset AS b_start, b.end_offset AS b_end, b.annot_type AS b_type
+FROM d a JOIN d b ON a.doc_id = b.doc_id AND a.start_offset < b.end_offset AND b.start_offset < a.end_offset
+  AND (a.start_offset, a.end_offset, a.annot_id, a.annot_type) < (b.start_offset, b.end_offset, b.annot_id, b.annot_type)
+"""
+
+NEAREST_GENE_SQL = """
+WITH d AS (
+  SELECT DISTINCT doc_id, annot_set, annot_type, start_offset, end_offset, annot_id,
+    url_decode(substr(list_filter(string_split(other, '&'), lambda x: starts_with(x, 'identifier='))[-1], 12)) AS identifier
+  FROM entity_spans
+), c AS (SELECT * FROM d WHERE annot_type = 'cellline'), g AS (SELECT * FROM d WHERE annot_type = 'gene'),
+p AS (
+  SELECT c.doc_id, c.annot_id, c.start_offset, c.end_offset, g.annot_id AS gene_annot_id, g.identifier AS gene_identifier,
+    CASE WHEN g.doc_id IS NOT NULL THEN greatest(0, g.start_offset - c.end_offset, c.start_offset - g.end_offset) END AS gap,
+    row_number() OVER (PARTITION BY c.doc_id, c.annot_set, c.annot_type, c.start_offset, c.end_offset, c.annot_id
+      ORDER BY greatest(0, g.start_offset - c.end_offset, c.start_offset - g.end_offset), g.start_offset, g.annot_id) AS rn
+  FROM c LEFT JOIN g ON g.doc_id = c.doc_id
+)
+SELECT doc_id, annot_id, start_offset, end_offset, gene_annot_id, gene_identifier, gap FROM p WHERE rn = 1
+"""
+
