@@ -77,27 +77,30 @@ def _abstract() -> Column:
     return F.try_element_at(_passages_of("abstract"), F.lit(1))
 
 
-def document_text(parsed: DataFrame) -> DataFrame:
-    """Title text, one space, abstract text (``''`` when absent); escapes decoded, spaces kept."""
+def document_text(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Title text, one space, abstract text (``''`` when absent); escapes decoded, spaces kept.
+
+    ``keep`` names input columns carried through next to ``doc_id``, as in the other extractors.
+    """
     return usable(parsed).select(
-        "doc_id",
+        "doc_id", *keep,
         F.concat(F.coalesce(_title()["text"], F.lit("")), F.lit(" "), F.coalesce(_abstract()["text"], F.lit(""))).alias("text"),
     )
 
 
-def entity_annotations(parsed: DataFrame, annot_set: str = ENTITY_SET) -> DataFrame:
+def entity_annotations(parsed: DataFrame, annot_set: str = ENTITY_SET, keep: tuple[str, ...] = ()) -> DataFrame:
     """One stored row per mention location in any passage.
 
     ``annot_type`` is the type infon lower-cased; ``end_offset`` is offset plus
     length; ``other`` is ``orig=E(text)&identifier=E(identifier)`` with a missing
     identifier as ``''``.  Offsets come from the XML unchecked.
     """
-    p = usable(parsed).select("doc_id", F.explode("_doc.passage").alias("p"))
-    a = p.select("doc_id", F.explode("p.annotation").alias("a"))
-    loc = a.select("doc_id", "a", F.explode("a.location").alias("l"))
+    p = usable(parsed).select("doc_id", *keep, F.explode("_doc.passage").alias("p"))
+    a = p.select("doc_id", *keep, F.explode("p.annotation").alias("a"))
+    loc = a.select("doc_id", *keep, "a", F.explode("a.location").alias("l"))
     start = F.col("l._offset").try_cast("bigint")
     return loc.select(
-        "doc_id",
+        "doc_id", *keep,
         F.lit(annot_set).alias("annot_set"),
         F.lower(_infon(F.col("a.infon"), "type")).alias("annot_type"),
         start.alias("start_offset"),
@@ -110,7 +113,7 @@ def entity_annotations(parsed: DataFrame, annot_set: str = ENTITY_SET) -> DataFr
     )
 
 
-def section_annotations(parsed: DataFrame, annot_set: str = SECTION_SET) -> DataFrame:
+def section_annotations(parsed: DataFrame, annot_set: str = SECTION_SET, keep: tuple[str, ...] = ()) -> DataFrame:
     """Document, title and abstract spans from the passage offsets and text lengths.
 
     ``title`` (id 2) runs from its passage offset for the title's length; ``abstract``
@@ -118,7 +121,7 @@ def section_annotations(parsed: DataFrame, annot_set: str = SECTION_SET) -> Data
     ``document`` (id 1) runs from the title start to the abstract end (title end
     without abstract) and carries the title passage's year.
     """
-    d = usable(parsed).select("doc_id", _title().alias("t"), _abstract().alias("a"))
+    d = usable(parsed).select("doc_id", *keep, _title().alias("t"), _abstract().alias("a"))
     t_start = F.col("t.offset").try_cast("bigint")
     t_end = t_start + F.length(F.coalesce(F.col("t.text"), F.lit("")))
     a_start = F.col("a.offset").try_cast("bigint")
@@ -137,11 +140,11 @@ def section_annotations(parsed: DataFrame, annot_set: str = SECTION_SET) -> Data
         span("title", t_start, t_end, 2, F.lit("parentId=1&origAnnotID=2")),
         span("abstract", a_start, a_end, 3, F.lit("parentId=1&origAnnotID=3")),
     )
-    out = d.select("doc_id", has_abstract.alias("_has_a"), F.inline(rows)).where(
+    out = d.select("doc_id", *keep, has_abstract.alias("_has_a"), F.inline(rows)).where(
         (F.col("annot_type") != "abstract") | F.col("_has_a")
     )
     return out.select(
-        "doc_id", F.lit(annot_set).alias("annot_set"), "annot_type", "start_offset", "end_offset", "annot_id", "other"
+        "doc_id", *keep, F.lit(annot_set).alias("annot_set"), "annot_type", "start_offset", "end_offset", "annot_id", "other"
     )
 
 
