@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,7 +126,8 @@ def build_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         chosen = pick_current(_fetches(spark, data_dir), keep_xml=True).join(keys, "doc_id", "left_semi")
         chosen.select("doc_id", "fetch_id", "fetched_at", "xml").write.mode("overwrite").parquet(raw_path)
         raw = spark.read.parquet(raw_path)
-    parsed = bioc.parse_bioc(raw.withColumn("http_status", F.lit(200)))
+    # parse each payload once for all outputs; a lost cached partition is recomputed from the landed raw table
+    parsed = bioc.parse_bioc(raw.withColumn("http_status", F.lit(200))).persist(StorageLevel.MEMORY_AND_DISK)
     texts = bioc.document_text(parsed)
     texts.write.mode("overwrite").parquet(os.path.join(out, "texts"))
     texts = spark.read.parquet(os.path.join(out, "texts"))
@@ -136,6 +138,7 @@ def build_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
     write_annotations(layers, os.path.join(out, "layers"), mode="overwrite")
     corpus_outcomes(keys, parsed).write.mode("overwrite").parquet(os.path.join(out, "outcomes"))
+    parsed.unpersist()
     return spark.read.parquet(os.path.join(out, "outcomes")).select("doc_id", "stage", "status", "error")
 
 
