@@ -7,15 +7,14 @@ next while its last word is a listed abbreviation or a single letter and a dot.
 Sentences are the merged pieces trimmed of space, tab, CR and LF; blank ones are
 dropped, and the rest are numbered from 0 in text order.
 
-The whole split is one projection per document (regex and higher-order
-functions), so it runs map-side with no shuffle.
+Offsets come from running sums over each document's pieces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanscope.schema import SENTENCE_SET
@@ -27,54 +26,49 @@ PIECE_PATTERN = r"(?s).*?[.!?]+[\"')\]]*[ \t\r\n]+|(?s).+"
 
 
 def sentence_spans(texts: DataFrame, abbreviations: Iterable[str] | None = None, annot_set: str = SENTENCE_SET) -> DataFrame:
-    """One stored sentence row per sentence of every ``(doc_id, text)`` row."""
-    abbrevs = list(DEFAULT_ABBREVIATIONS if abbreviations is None else abbreviations)
-    abbr_arr = F.array(*[F.lit(a) for a in abbrevs]) if abbrevs else F.array().cast("array<string>")
-    pieces = F.regexp_extract_all(F.col("text"), F.lit(PIECE_PATTERN), 0)
-
-    def joins_next(p):
-        word = F.regexp_extract(p, r"([^ \t\r\n]*)[ \t\r\n]*\z", 1)
-        return F.array_contains(abbr_arr, word) | word.rlike(r"^\p{L}\.$")
+    """One stored sentence row per sentence of every ``(doc_id, text)`` row.
 
-    # fold the pieces into raw sentence ranges: a piece that joins the next extends the open range
-    ranges = F.aggregate(
-        pieces,
-        F.struct(
-            F.array().cast("array<struct<s:bigint,e:bigint>>").alias("done"),
-            F.lit(0).cast("bigint").alias("pos"),
-            F.lit(False).alias("open"),
-        ),
-        lambda acc, p: F.struct(
-            F.when(
-                acc["open"],
-                F.concat(
-                    F.slice(acc["done"], 1, F.size(acc["done"]) - 1),
-                    F.array(F.struct(F.element_at(acc["done"], -1)["s"].alias("s"), (acc["pos"] + F.length(p)).alias("e"))),
-                ),
-            ).otherwise(
-                F.concat(acc["done"], F.array(F.struct(acc["pos"].alias("s"), (acc["pos"] + F.length(p)).alias("e"))))
-            ).alias("done"),
-            (acc["pos"] + F.length(p)).cast("bigint").alias("pos"),
-            joins_next(p).alias("open"),
-        ),
-        lambda acc: acc["done"],
+    Pieces are cut with one regex per document and measured where the text is:
+    length, leading and trailing whitespace, and whether the piece's last word
+    joins it to the next.  Only those numbers move through the single shuffle by
+    ``doc_id``; running sums over each document's pieces give the offsets and the
+    sentence each piece belongs to, and later steps reuse that partitioning.
+    """
+    abbrevs = list(DEFAULT_ABBREVIATIONS if abbreviations is None else abbreviations)
+    pieces = texts.select("doc_id", F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(PIECE_PATTERN), 0)).alias("pos", "p"))
+    word = F.regexp_extract("p", r"([^ \t\r\n]*)[ \t\r\n]*\z", 1)
+    joins = word.isin(abbrevs) | word.rlike(r"^\p{L}\.$") if abbrevs else word.rlike(r"^\p{L}\.$")
+    core = F.regexp_replace("p", r"^[ \t\r\n]+", "")
+    measured = pieces.select(
+        "doc_id", "pos",
+        F.length("p").cast("bigint").alias("n"),
+        (F.length("p") - F.length(core)).cast("bigint").alias("lead"),
+        F.length(F.regexp_extract("p", r"[ \t\r\n]*\z", 0)).cast("bigint").alias("trail"),
+        F.when(F.length(core) == 0, F.lit(0)).otherwise(F.lit(1)).alias("has_text"),
+        joins.alias("joins"),
     )
-    text = F.col("text")
-
-    def trimmed(r):
-        piece = text.substr((r["s"] + 1).cast("int"), (r["e"] - r["s"]).cast("int"))
-        lead = F.length(F.regexp_extract(piece, r"^[ \t\r\n]*", 0))
-        trail = F.length(F.regexp_extract(piece, r"[ \t\r\n]*\z", 0))
-        return F.struct((r["s"] + lead).alias("s"), (r["e"] - trail).alias("e"))
-
-    spans = F.filter(F.transform(ranges, trimmed), lambda r: r["s"] < r["e"])
-    out = texts.select("doc_id", F.posexplode(spans).alias("annot_id", "span"))
-    return out.select(
+    w = Window.partitionBy("doc_id").orderBy("pos")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    # a piece starts a new sentence unless the piece before it joins the next
+    starts = F.coalesce(F.sum(F.when(F.col("joins"), 0).otherwise(1)).over(before), F.lit(0))
+    placed = measured.select(
+        "doc_id", "pos", "n", "lead", "trail", "has_text",
+        (F.sum("n").over(upto) - F.col("n")).alias("start"),
+        starts.alias("sentence"),
+    )
+    # trimmed bounds: first piece with text gives the start, last piece with text the end
+    grouped = placed.groupBy("doc_id", "sentence").agg(
+        F.min(F.when(F.col("has_text") == 1, F.col("start") + F.col("lead"))).alias("s"),
+        F.max(F.when(F.col("has_text") == 1, F.col("start") + F.col("n") - F.col("trail"))).alias("e"),
+    ).where(F.col("s").isNotNull())
+    numbered = grouped.withColumn("annot_id", (F.row_number().over(Window.partitionBy("doc_id").orderBy("s")) - 1).cast("bigint"))
+    return numbered.select(
         "doc_id",
         F.lit(annot_set).alias("annot_set"),
         F.lit("sentence").alias("annot_type"),
-        F.col("span.s").cast("bigint").alias("start_offset"),
-        F.col("span.e").cast("bigint").alias("end_offset"),
-        F.col("annot_id").cast("bigint").alias("annot_id"),
+        F.col("s").cast("bigint").alias("start_offset"),
+        F.col("e").cast("bigint").alias("end_offset"),
+        "annot_id",
         F.concat(F.lit("origAnnotID="), F.col("annot_id").cast("string")).alias("other"),
     )
