@@ -3,6 +3,7 @@
 from spanscope.operators import context
 from spanscope.schema import STORED_SCHEMA
 
+# made-up abstract text for the test
 TEXT_1 = "BRCA1 loss in breast cancer. MCF-7 cells lack BRCA1 and TP53. BRCA2 in HeLa binds BRCA1."
 
 
