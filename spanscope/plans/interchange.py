@@ -59,3 +59,19 @@ def write_annotation_store(spark: SparkSession, data_dir: str, path: str | None
     layers = sections(spark, data_dir).unionByName(entities(spark, data_dir)).unionByName(sentences(spark, data_dir))
     write_annotations(layers, target, mode=mode)
     return read_annotations(spark, target).select(*STORED)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over views named after the tables.
+
+REQUESTED_FILE_STATUS_SQL = r"""
+WITH keys AS (SELECT DISTINCT k AS doc_id FROM (
+  SELECT regexp_replace(raw_key, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS k FROM key_lines) WHERE k <> ''),
+wanted AS (SELECT doc_id, layer FROM keys, (VALUES ('scnlp'), ('pubtator')) v(layer)),
+newest AS (SELECT doc_id, layer, payload, row_number() OVER (PARTITION BY doc_id, layer ORDER BY modified_at DESC, payload DESC) AS rn FROM caret_files)
+SELECT w.doc_id, w.layer,
+  CASE WHEN n.payload IS NULL THEN 'missing' WHEN n.payload = '' THEN 'empty' WHEN starts_with(n.payload, '***') THEN 'aborted' ELSE 'present' END AS status,
+  CASE WHEN n.payload <> '' AND NOT starts_with(n.payload, '***')
+    THEN len(list_filter(string_split(n.payload, chr(10)), lambda l: regexp_replace(l, '\r$', '') <> '')) END AS n_lines
+FROM wanted w LEFT JOIN newest n ON n.doc_id = w.doc_id AND n.layer = w.layer AND n.rn = 1
+"""

@@ -365,3 +365,25 @@ p AS (
 SELECT doc_id, annot_id, start_offset, end_offset, gene_annot_id, gene_identifier, gap FROM p WHERE rn = 1
 """
 
+
+SENTENCE_SEARCH_SQL = """
+WITH decoded AS (
+  SELECT *, url_decode(substr(list_filter(string_split(other, '&'), lambda x: starts_with(x, 'identifier='))[-1], 12)) AS identifier
+  FROM entity_spans
+),
+anchors AS (
+  SELECT identifier FROM decoded WHERE annot_type = 'gene' AND identifier IS NOT NULL AND identifier <> ''
+  GROUP BY identifier ORDER BY count(*) DESC, identifier LIMIT 2
+),
+s AS (
+  SELECT DISTINCT s.doc_id, s.start_offset, s.end_offset FROM sentence_spans s
+  WHERE (SELECT count(DISTINCT m.identifier) FROM decoded m WHERE m.doc_id = s.doc_id
+         AND s.start_offset <= m.start_offset AND m.end_offset <= s.end_offset
+         AND m.identifier IN (SELECT identifier FROM anchors)) = (SELECT count(*) FROM anchors)
+)
+SELECT s.doc_id, s.start_offset, s.end_offset,
+  CASE WHEN t.doc_id IS NULL THEN NULL
+       WHEN least(s.end_offset, length(t.text)) <= greatest(s.start_offset, 0) THEN ''
+       ELSE substring(t.text, greatest(s.start_offset, 0) + 1, least(s.end_offset, length(t.text)) - greatest(s.start_offset, 0)) END AS text
+FROM s LEFT JOIN doc_texts t USING (doc_id)
+"""
