@@ -22,30 +22,37 @@ def _undirected(edges: DataFrame, src: str, dst: str, weight: str | None = None)
     return edges.select(*cols).unionByName(edges.select(*back))
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100, checkpoint_every: int = 2) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` with component the smallest node reachable from each node.
 
-    Min-label propagation: every round each node takes the smallest label among
-    itself and its neighbours; it stops when no label changes.  A hub node is a
-    skewed join key on the edge side only; the label side holds one row per node.
+    Rounds alternate two steps on an ever smaller edge table, until nothing changes: each
+    node's larger neighbours, and then its smaller ones, are linked to the smallest
+    neighbour instead.  Distances halve, so the number of rounds grows with the logarithm
+    of the longest path.  A hub is pre-aggregated before its key is shuffled.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = _undirected(edges, src, dst).distinct().checkpoint()
-    labels = e.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")).withColumnRenamed("src", "node")
-    labels = labels.checkpoint()
-    for round_no in range(max_rounds):
-        sent = e.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
-        if (round_no + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-        else:
-            new = new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+    ensure_checkpoint_dir(edges.sparkSession)
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
+    nodes = ends.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
+    def relink(pairs: DataFrame) -> DataFrame:
+        """Link the neighbours ``b`` of each ``a`` to the smallest of them and ``a``."""
+        least = pairs.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
+        return pairs.join(least, "a")
+
+    links = ends.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = relink(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        small = relink(large)
+        small = small.select("a", F.col("least").alias("b")).unionByName(small.select(F.col("b").alias("a"), F.col("least").alias("b")))
+        links = small.where("a != b").distinct().checkpoint()
+        # Equal sums over two rounds mean equal tables.
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        before = now
+    return nodes.join(links, nodes["node"] == links["a"], "left").select("node", F.coalesce("b", "node").alias("component"))
 
 
 def pagerank(
