@@ -1,9 +1,11 @@
-"""Running a Python function over every whole text of a table."""
+"""Running Python functions over the whole texts or the sorted groups of a table."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,3 +47,25 @@ def map_values(
                 yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, columns, types)], names=names)
 
     return rows.mapInArrow(run, schema)
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[np.ndarray]]:
+    """The columns of each run of rows with equal values in the first ``keys`` columns, which hold integers.
+
+    For partitions sorted by these columns; a run may span batches.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, (None,)):
+        if batch is not None and not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([*held, *([batch] if batch is not None else [])]) if held or batch else None
+        if table is None:
+            return
+        columns = [table.column(i).to_numpy() for i in range(keys)]
+        changes = np.flatnonzero(np.any([column[1:] != column[:-1] for column in columns], axis=0)) + 1
+        bounds = [0, *changes.tolist()]
+        if batch is None:
+            bounds.append(table.num_rows)
+        for start, stop in pairwise(bounds):
+            yield [column.to_numpy() for column in table.slice(start, stop - start).columns]
+        held = table.slice(bounds[-1]).to_batches() if batch is not None else []

@@ -39,22 +39,24 @@ def votes(text: str, found: set[str]) -> list[str]:
     return [word for word in INSULTS if word in found] + [name for name, p in PATTERNS.items() if re.search(p, text)]
 
 
-def label_model(spoke: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray:
+def label_model(spoke: np.ndarray, prior: float, rounds: int = 30) -> np.ndarray:
     """The posterior probability of toxicity for each row of ``spoke`` (documents x voters, 0 or 1).
 
-    Starts from the belief that voters speak more often in toxic documents.
+    Starts from the belief that any voice means toxic.  A silent voter is no evidence, as
+    it may know another language; that all are silent is.
     """
     posterior = np.where(spoke.any(axis=1), 0.9, prior / 10)
-    weights = np.ones(spoke.shape[1])
+    silent = ~spoke.any(axis=1)
     for _ in range(rounds):
         toxic, clean = posterior.sum(), (1 - posterior).sum()
-        rate = np.stack(((posterior @ spoke + 0.05) / (toxic + 1), ((1 - posterior) @ spoke + 0.05) / (clean + 1)))
-        # What voters share beyond their class: correlation of the residuals.
-        residual = spoke - posterior[:, None] * rate[0] - (1 - posterior)[:, None] * rate[1]
-        norm = np.sqrt((residual**2).sum(axis=0)) + 1e-9
-        weights = 1 / np.clip(np.clip((residual.T @ residual) / np.outer(norm, norm), 0.2, 1) - 0.2, 0, 1).sum(axis=0).clip(0.8) * 0.8
-        said, silent = np.log(rate[0] / rate[1]), np.log((1 - rate[0]) / (1 - rate[1]))
-        odds = np.log(prior / (1 - prior)) + spoke @ (weights * said) + (1 - spoke) @ (weights * silent)
+        rates = (posterior @ spoke + 0.05) / (toxic + 1), ((1 - posterior) @ spoke + 0.05) / (clean + 1)
+        # What voters share beyond their class: the correlation of what the classes leave unexplained.
+        rest = spoke - posterior[:, None] * rates[0] - (1 - posterior)[:, None] * rates[1]
+        size = np.sqrt((rest**2).sum(axis=0)) + 1e-9
+        shared = np.where((correlation := rest.T @ rest / np.outer(size, size)) > 0.2, correlation, 0).sum(axis=0)
+        weights = np.log(rates[0] / rates[1]) / np.maximum(shared, 1)
+        none = np.log(((posterior @ silent + 0.5) / (toxic + 1)) / (((1 - posterior) @ silent + 0.5) / (clean + 1)))
+        odds = np.log(prior / (1 - prior)) + spoke @ weights + silent * none
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return posterior
 
@@ -103,7 +105,7 @@ def fit(
     stems = [row.term for row in chosen if row.odds > 3 and row.toxic >= 3][:voters]
     vocabulary = sorted({row.term for row in chosen} | set(INSULTS))
     keep = F.array(*map(F.lit, vocabulary))
-    sample = rows.select(F.array_intersect("terms", keep).alias("terms"), "votes").toPandas()
+    sample = rows.select(label.alias("label"), F.array_intersect("terms", keep).alias("terms"), "votes").toPandas()
     rows.unpersist()
 
     def matrix(lists: list, names: list[str]) -> np.ndarray:
@@ -114,7 +116,8 @@ def fit(
 
     if not len(sample):
         return {"": -4.0} | {word: 6.0 for word in INSULTS}
-    spoke = np.hstack([matrix(sample.votes, [*INSULTS, *PATTERNS]), matrix(sample.terms, stems)])
+    lexicon, learned = matrix(sample.votes, [*INSULTS, *PATTERNS]), matrix(sample.terms, stems)
+    spoke = np.hstack([lexicon, learned, sample[["label"]].to_numpy(np.float32)])
     posterior = label_model(spoke, float(np.clip(toxic / total, 0.01, 0.5)))
     weights = linear_classifier(matrix(sample.terms, vocabulary), posterior)
     return dict(zip([*vocabulary, ""], map(float, weights)))
