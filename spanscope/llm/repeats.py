@@ -97,7 +97,7 @@ def suffix_array(text: bytes, depth: int) -> list[int]:
 def repeated_windows(texts: list[bytes], length: int) -> Iterator[tuple[int, int]]:
     """(text, start) of each window of ``length`` bytes that occurs in an earlier text or earlier in the same."""
     joined = b"".join(texts)
-    sizes = np.array([len(text) for text in texts])
+    sizes = np.array([len(text) for text in texts], np.int64)
     begins = np.cumsum(sizes) - sizes
     owner = np.repeat(np.arange(len(texts)), sizes)
     inside = np.arange(len(joined)) - begins[owner] + length <= sizes[owner]
@@ -141,7 +141,8 @@ def compare_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterato
         if size >= BLOCK:
             yield ranges(*held)
             held, size = ([], [], [], []), 0
-    yield ranges(*held)
+    if size:
+        yield ranges(*held)
 
 
 def remove_repeats(
