@@ -172,25 +172,41 @@ def remove_repeats(
     def start_stretches() -> Callable:
         anchors = Anchors(length)
 
-        def stretches(texts: list[bytes]) -> list[list]:
-            found = [anchors.stretches(text) for text in texts]
+        def stretches(docs: list[dict]) -> list[list]:
+            empty = anchors.stretches(b"")
+            found, before = [(*empty, empty[0])] * len(docs), None
+            order = sorted(range(len(docs)), key=lambda i: (docs[i]["id"], docs[i]["mark"]))
+            for i in order:
+                if (key := (docs[i]["id"], docs[i]["mark"])) != before:
+                    found[i], before = anchors.stretches(docs[i]["bytes"]), key
+            # Stretches that an earlier document of this batch holds are copies for sure.
+            contents = np.concatenate([found[i][1] for i in order]) if order else empty[1]
+            known = np.ones(len(contents), bool)
+            known[np.unique(contents, return_index=True)[1]] = False
+            at = 0
+            for i in order:
+                found[i] = (*found[i][:4], known[at : at + len(found[i][1])])
+                at += len(found[i][1])
             signed = lambda column: column.view(np.int64) if column.dtype == np.uint64 else column
-            return [[signed(row[i]) for row in found] for i in range(4)]
+            return [[signed(row[i]) for row in found] for i in range(5)]
 
         return stretches
 
-    outputs = "anchor array<long>, content array<long>, start array<long>, stop array<long>"
-    stretches = map_values(keyed, ["id", "mark"], "bytes", outputs, start_stretches)
-    stretches = stretches.select("id", "mark", F.inline(F.arrays_zip("anchor", "content", "start", "stop")))
-    # Shorter rows for the shuffle: the place and the size in one number.
-    stretches = stretches.select(
-        "anchor", "content", "id", (F.col("start") * 256 + F.col("stop") - F.col("start") - length).alias("place"), "mark"
-    ).repartition("anchor")
-    same = Window.partitionBy("anchor", "content").orderBy("id", "mark", "place")
-    near = Window.partitionBy("anchor")
+    outputs = "anchor array<long>, content array<long>, start array<long>, stop array<long>, known array<boolean>"
+    values = keyed.select("id", "mark", F.struct("id", "mark", "bytes").alias("value"))
+    stretches = map_values(values, ["id", "mark"], "value", outputs, start_stretches)
+    stretches = stretches.select("id", "mark", F.inline(F.arrays_zip("anchor", "content", "start", "stop", "known")))
+    # Known copies need no company, so they are spread; the others meet at their anchor.  The place and the
+    # size share one number, for shorter rows.
+    place = F.col("start") * 256 + F.col("stop") - F.col("start") - length
+    spread = F.when(F.col("known"), F.pmod(F.xxhash64("id", "start"), F.lit(1 << 20)) + 1).otherwise(0).cast("int")
+    stretches = stretches.select("anchor", spread.alias("spread"), "content", "id", place.alias("place"), "mark")
+    stretches = stretches.repartition("anchor", "spread")
+    same = Window.partitionBy("anchor", "spread", "content").orderBy("id", "mark", "place")
+    near = Window.partitionBy("anchor", "spread")
     place = F.struct("id", "mark", "place")
     marked = (
-        stretches.withColumn("copied", F.first(place).over(same) != place)
+        stretches.withColumn("copied", (F.col("spread") > 0) | (F.first(place).over(same) != place))
         .withColumn("differs", F.min("content").over(near) != F.max("content").over(near))
         .where("copied or differs")
         .select("id", "mark", F.expr("place div 256").alias("start"), F.expr(f"place div 256 + place % 256 + {length}").alias("stop"), "anchor", "copied")
