@@ -14,6 +14,8 @@ import re
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def label_model(spoke: np.ndarray, prior: float, rounds: int = 30) -> np.ndarray
     Starts from the belief that any voice means toxic.  A silent voter is no evidence, as
     it may know another language; that all are silent is.
     """
-    posterior = np.where(spoke.any(axis=1), 0.9, prior / 10)
+    posterior = np.where(spoke.any(axis=1), 0.9, prior / 10).astype(np.float32)
     silent = ~spoke.any(axis=1)
     for _ in range(rounds):
         toxic, clean = posterior.sum(), (1 - posterior).sum()
@@ -57,25 +59,39 @@ def label_model(spoke: np.ndarray, prior: float, rounds: int = 30) -> np.ndarray
         weights = np.log(rates[0] / rates[1]) / np.maximum(shared, 1)
         none = np.log(((posterior @ silent + 0.5) / (toxic + 1)) / (((1 - posterior) @ silent + 0.5) / (clean + 1)))
         odds = np.log(prior / (1 - prior)) + spoke @ weights + silent * none
-        posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        posterior = (1 / (1 + np.exp(-np.clip(odds, -30, 30)))).astype(np.float32)
     return posterior
 
 
 def linear_classifier(rows: np.ndarray, target: np.ndarray, penalty: float = 1e-3, steps: int = 400) -> np.ndarray:
-    """Weights of a logistic regression on soft targets, the intercept last."""
-    x = np.hstack([rows, np.ones((len(rows), 1))]).astype(np.float32)
-    weights, speed = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32)
+    """Weights of a logistic regression of soft targets on ``rows`` of 0 and 1, whose last column is all 1."""
+    target = target.astype(np.float32)
     share = np.clip(target.mean(), 1e-3, 0.5)
-    balance = np.where(target > 0.5, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)
-    rate = 4 / (1 + float((x**2).sum(axis=1).mean()))
+    balance = np.where(target > 0.5, 0.5 / share, 0.5 / (1 - share)).astype(np.float32) / len(rows)
+    weights, speed, shrink = (np.zeros(rows.shape[1], np.float32) for _ in range(3))
+    shrink[:-1] = penalty
+    rate = np.float32(4 / (1 + rows.sum() / len(rows)))
     for _ in range(steps):
-        error = (1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))) - target) * balance
-        gradient = x.T @ error / len(x) + penalty * np.append(weights[:-1], 0)
-        speed = 0.9 * speed - rate * gradient
+        error = (1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30))) - target) * balance
+        speed = np.float32(0.9) * speed - rate * (error @ rows + shrink * weights)
         weights += speed
     return weights
 
 
+def indicator(lists: pa.ChunkedArray, names: list[str]) -> np.ndarray:
+    """A row for each list and a column for each name, 1 where the list holds it; a last column is all 1."""
+    filled = np.zeros((len(lists), len(names) + 1), np.float32)
+    filled[:, -1] = 1
+    done = 0
+    for chunk in lists.chunks:
+        places = pc.index_in(pc.list_flatten(chunk), value_set=pa.array(names, pa.string()))
+        found = places.is_valid().to_numpy(zero_copy_only=False)
+        rows = pc.list_parent_indices(chunk).to_numpy()
+        filled[done + rows[found], places.drop_null().to_numpy()] = 1
+        done += len(chunk)
+    return filled
+
+
 def fit(
     labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", voters: int = 200, features: int = 1000
 ) -> dict[str, float]:
@@ -105,21 +121,15 @@ def fit(
     stems = [row.term for row in chosen if row.odds > 3 and row.toxic >= 3][:voters]
     vocabulary = sorted({row.term for row in chosen} | set(INSULTS))
     keep = F.array(*map(F.lit, vocabulary))
-    sample = rows.select(label.alias("label"), F.array_intersect("terms", keep).alias("terms"), "votes").toPandas()
+    sample = rows.select(label.alias("label"), F.array_intersect("terms", keep).alias("terms"), "votes").toArrow()
     rows.unpersist()
-
-    def matrix(lists: list, names: list[str]) -> np.ndarray:
-        place, filled = {name: i for i, name in enumerate(names)}, np.zeros((len(lists), len(names)), np.float32)
-        for row, found in enumerate(lists):
-            filled[row, [place[name] for name in found if name in place]] = 1
-        return filled
-
     if not len(sample):
         return {"": -4.0} | {word: 6.0 for word in INSULTS}
-    lexicon, learned = matrix(sample.votes, [*INSULTS, *PATTERNS]), matrix(sample.terms, stems)
-    spoke = np.hstack([lexicon, learned, sample[["label"]].to_numpy(np.float32)])
+    lexicon, learned = indicator(sample["votes"], [*INSULTS, *PATTERNS]), indicator(sample["terms"], stems)
+    labels = sample["label"].to_numpy().astype(np.float32)
+    spoke = np.column_stack([lexicon[:, :-1], learned[:, :-1], labels])
     posterior = label_model(spoke, float(np.clip(toxic / total, 0.01, 0.5)))
-    weights = linear_classifier(matrix(sample.terms, vocabulary), posterior)
+    weights = linear_classifier(indicator(sample["terms"], vocabulary), posterior)
     return dict(zip([*vocabulary, ""], map(float, weights)))
 
 
