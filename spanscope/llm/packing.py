@@ -13,7 +13,10 @@ from __future__ import annotations
 
 import zlib
 from array import array
+from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,29 +28,65 @@ from spanscope.tables import load, work_dir
 class WordTokenizer:
     """Ids of whole texts by a vocabulary whose tokens never cross white space.
 
-    Each word is encoded by the tokenizers library once and then remembered.
+    The tokenizers library encodes each word once; then its ids are remembered.  Words of
+    letters are encoded many at a time, and the tokens that end a word tell them apart.
     """
 
     #: Words kept at once.
-    LIMIT = 500_000
+    LIMIT = 1_000_000
+    #: Marks that are always tokens apart from the letters before them.
+    MARKS = ".,;:!?#$%&*|"
 
-    def __init__(self, json_path: str):
+    def __init__(self, json_path: str, word_end: str = "</w>"):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(json_path)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[number for token, number in vocabulary.items() if token.endswith(word_end)]] = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        words, known = text.replace("\n", " ").split(" "), self.known
-        missing = list({word for word in words if word not in known})
+    def _separately(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in found]
+
+    def _together(self, words: list[str]) -> list[bytes]:
+        """The ids of words that consist of letters."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        stops = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+        if len(stops) != len(words):  # a letter whose lower case is more than a letter
+            return self._separately(words)
+        raw = ids.tobytes()
+        return [raw[start:stop] for start, stop in zip([0, *stops], stops)]
+
+    def _learn(self, words: set[str]) -> None:
+        known, parts = self.known, {}
+        for word in words:
+            letters = word.rstrip(self.MARKS)
+            if letters.isalpha() and letters.lower().isalpha():
+                parts[word] = letters.lower() if letters.isascii() else letters, word[len(letters) :]
+        plain = list({letters for letters, _ in parts.values() if letters not in known})
+        if plain:
+            known.update(zip(plain, self._together(plain)))
+        others = {marks for _, marks in parts.values()} | {word for word in words if word not in parts}
+        others = [word for word in others if word not in known]
+        if others:
+            known.update(zip(others, self._separately(others)))
+        for word, (letters, marks) in parts.items():
+            known[word] = known[letters] + known[marks]
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        known = self.known
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        missing = {word for words in split for word in words if word not in known}
         if missing:
             if len(known) + len(missing) > self.LIMIT:
                 known.clear()
-                missing = list(set(words))
-            for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-                known[word] = array("I", found.ids).tobytes()
-        return b"".join(map(known.__getitem__, words))
+                missing = set(chain.from_iterable(split))
+            self._learn(missing)
+        for words in split:
+            yield b"".join(map(known.__getitem__, words))
 
 
 def cut(tokens: int, capacity: int, shortest: int) -> list[tuple[int, int]]:
@@ -76,8 +115,8 @@ def tokenized_pieces(
 
         def pieces(texts: list[str | None]) -> list[list]:
             found = []
-            for text in texts:
-                ids, at, own = memoryview(tokenizer.encode(text or "") + end), 0, []
+            for encoded in tokenizer.encode([text or "" for text in texts]):
+                ids, at, own = memoryview(encoded + end), 0, []
                 for length, slot in cut(len(ids) // 4, capacity, shortest):
                     own.append((at, length, slot, zlib.crc32(ids[4 * at : 4 * (at + length)])))
                     at += length

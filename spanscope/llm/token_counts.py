@@ -183,12 +183,9 @@ def count_tokens(
             ),
         )
     )
-    chunks = docs.select(
-        F.monotonically_increasing_id().alias("row"),
-        F.col(id_col),
-        F.octet_length(text).cast("long").alias("n_bytes"),
-        F.explode(pieces).alias("chunk"),
-    ).select("row", id_col, "n_bytes", "chunk.part", "chunk.at", "chunk.text")
+    # Rows are numbered before they are cut, so that the chunks of a row share its number.
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col), F.col(text_col))
+    chunks = numbered.select("row", id_col, F.octet_length(text).cast("long").alias("n_bytes"), F.inline(pieces))
 
     def start_maps():
         transducer = Transducer(read_json_ranks(json_path)[0])
