@@ -14,7 +14,7 @@ from __future__ import annotations
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,7 +33,7 @@ class WordTokenizer:
     """
 
     #: Words kept at once.
-    LIMIT = 1_000_000
+    LIMIT = 600_000
     #: Marks that are always tokens apart from the letters before them.
     MARKS = ".,;:!?#$%&*|"
 
@@ -78,15 +78,18 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         known = self.known
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        missing = {word for words in split for word in words if word not in known}
-        if missing:
-            if len(known) + len(missing) > self.LIMIT:
-                known.clear()
-                missing = set(chain.from_iterable(split))
-            self._learn(missing)
-        for words in split:
-            yield b"".join(map(known.__getitem__, words))
+        # Few texts at a time, as their words take far more memory than the texts.
+        for some in batched(texts, 100):
+            split = [text.replace("\n", " ").split(" ") for text in some]
+            words = set(chain.from_iterable(split))
+            missing = {word for word in words if word not in known}
+            if missing:
+                if len(known) + len(missing) > self.LIMIT:
+                    known.clear()
+                    missing = words
+                self._learn(missing)
+            for own in split:
+                yield b"".join(map(known.__getitem__, own))
 
 
 def cut(tokens: int, capacity: int, shortest: int) -> list[tuple[int, int]]:
