@@ -33,7 +33,7 @@ class WordTokenizer:
     """
 
     #: Words kept at once.
-    LIMIT = 600_000
+    LIMIT = 1_200_000
     #: Marks that are always tokens apart from the letters before them.
     MARKS = ".,;:!?#$%&*|"
 
