@@ -12,15 +12,16 @@ from spanscope.functions.text import char_count
 from spanscope.plans.common import entities, texts
 
 
-def approx_document_frequency(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated documents per identifier from HyperLogLog++ sketches merged map-side.
+def approx_document_frequency(spark: SparkSession, data_dir: str, log_registers: int = 14) -> DataFrame:
+    """Estimated documents per identifier from HyperLogLog sketches merged map-side.
 
-    With a relative standard deviation of 1% the estimates stay well within 5%;
-    small counts are exact, as the sketch starts in its sparse form.
+    The default of 2^14 registers gives a relative standard deviation under 1%.  A sketch
+    starts as a short list of hashes, so rare identifiers take little room and their counts
+    are nearly exact.
     """
     rows = entities(spark, data_dir).select("doc_id", property_value("other", "identifier").alias("identifier"))
     return rows.where(F.col("identifier").isNotNull()).groupBy("identifier").agg(
-        F.approx_count_distinct("doc_id", rsd).cast("double").alias("est_documents")
+        F.hll_sketch_estimate(F.hll_sketch_agg("doc_id", F.lit(log_registers))).cast("double").alias("est_documents")
     )
 
 

@@ -15,7 +15,7 @@ from spanscope.sources import bioc, keys as keysrc
 from spanscope.sources.fetches import current_fetches as pick_current
 from spanscope.sources.fetches import latest_attempt
 from spanscope.sources.store import write_annotations
-from spanscope.tables import load, work_dir
+from spanscope.tables import load, read_if_written, work_dir
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def build_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Keys and fetched XML to a text table, the three layers and the outcome rows.
 
     Writes under ``out_dir`` (default a new folder under the checkpoint root):
-    ``raw`` (each key's chosen payload, landed once and reused by a rerun),
+    ``raw`` (each key's chosen payload; a rerun adds those of new keys),
     ``texts``, ``layers`` (partitioned by set and type) and ``outcomes``.  Every
     layer comes from parsed documents only, so a document gets all of its layers
     or none, and every table is written whole, so a rerun replaces rather than
@@ -120,12 +120,12 @@ def build_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out = out_dir or work_dir(spark, "corpus")
     keys = _keys(spark, data_dir)
     raw_path = os.path.join(out, "raw")
-    try:
-        raw = spark.read.parquet(raw_path)
-    except Exception:
-        chosen = pick_current(_fetches(spark, data_dir), keep_xml=True).join(keys, "doc_id", "left_semi")
-        chosen.select("doc_id", "fetch_id", "fetched_at", "xml").write.mode("overwrite").parquet(raw_path)
-        raw = spark.read.parquet(raw_path)
+    landed = read_if_written(spark, raw_path)
+    # Only keys whose payload has not landed yet are fetched; landed payloads are never replaced.
+    missing = keys if landed is None else keys.join(landed, "doc_id", "left_anti")
+    chosen = pick_current(_fetches(spark, data_dir), keep_xml=True).join(missing, "doc_id", "left_semi")
+    chosen.select("doc_id", "fetch_id", "fetched_at", "xml").write.mode("append").parquet(raw_path)
+    raw = spark.read.parquet(raw_path).join(keys, "doc_id", "left_semi")
     # parse each payload once for all outputs; a lost cached partition is recomputed from the landed raw table
     parsed = bioc.parse_bioc(raw.withColumn("http_status", F.lit(200))).persist(StorageLevel.MEMORY_AND_DISK)
     texts = bioc.document_text(parsed)

@@ -86,7 +86,7 @@ def _sentence_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def term_embeddings(spark: SparkSession, data_dir: str, size: int = 32, min_count: int = 3, seed: int = 7) -> DataFrame:
+def term_embeddings(spark: SparkSession, data_dir: str, size: int = 32, min_count: int = 1, seed: int = 7) -> DataFrame:
     """Word2Vec vectors of words and entity surface forms learned from the corpus sentences.
 
     A sentence contributes its lower-cased words and, as single tokens prefixed
@@ -94,7 +94,10 @@ def term_embeddings(spark: SparkSession, data_dir: str, size: int = 32, min_coun
     ``term, kind ('word' or 'entity'), vector``.
     """
     tokens = _sentence_tokens(spark, data_dir)
-    model = Word2Vec(vectorSize=size, minCount=min_count, inputCol="tokens", outputCol="v", seed=seed, maxIter=1).fit(tokens)
+    # Parts train side by side and are averaged after each pass, so more parts take more passes.
+    parts = 1 + tokens.count() // 200_000
+    word2vec = Word2Vec(vectorSize=size, minCount=min_count, inputCol="tokens", outputCol="v", seed=seed)
+    model = word2vec.setNumPartitions(parts).setMaxIter(parts).fit(tokens)
     vecs = model.getVectors()
     is_ent = F.col("word").startswith("ent:")
     return vecs.select(
@@ -115,8 +118,8 @@ def abstract_topics(spark: SparkSession, data_dir: str, k: int = 8, max_iter: in
     j = abstracts.join(texts(spark, data_dir), "doc_id").select(
         "doc_id", F.filter(F.regexp_extract_all(F.lower(covered_text("text", "start_offset", "end_offset")), F.lit(r"\p{L}+"), 0), lambda w: F.length(w) >= 3).alias("words")
     )
-    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=1 << 14, minDF=2.0).fit(j)
-    bags = cv.transform(j)
+    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=1 << 20, minDF=1.0).fit(j)
+    bags = cv.transform(j).select("doc_id", "features").persist()
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features").fit(bags)
     mix = lda.transform(bags).select("doc_id", vector_to_array("topicDistribution").alias("mixture"))
     return mix.select(

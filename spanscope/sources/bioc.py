@@ -51,7 +51,8 @@ def parse_bioc(raw: DataFrame, xml: str = "xml") -> DataFrame:
         .when(n_title > 1, F.concat(n_title.cast("string"), F.lit(" title passages")))
         .when(n_abstract > 1, F.concat(n_abstract.cast("string"), F.lit(" abstract passages")))
     )
-    failed = ~((F.col("http_status") == 200) & F.col(xml).isNotNull() & (F.length(xml) > 0)) if "http_status" in raw.columns else (
+    # A fetch without a status never succeeded, whatever came with it.
+    failed = ~F.coalesce((F.col("http_status") == 200) & (F.length(xml) > 0), F.lit(False)) if "http_status" in raw.columns else (
         F.col(xml).isNull() | (F.length(xml) == 0)
     )
     parsed = parsed.withColumn("failed", failed)

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from spanscope.schema import STORED
 
-INT_PATTERN = r"^-?[0-9]{1,18}$"
+
+def is_integer(value: F.Column) -> F.Column:
+    """Whether a string is a decimal number that fits a BIGINT."""
+    return value.rlike("^-?[0-9]+$") & value.try_cast("bigint").isNotNull()
 
 
 def latest_files(files: DataFrame, key: str = "file_path") -> DataFrame:
@@ -57,7 +60,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     def field(i):
         return F.try_element_at("_f", F.lit(i))
 
-    num_ok = F.coalesce(field(1).rlike(INT_PATTERN) & field(4).rlike(INT_PATTERN) & field(5).rlike(INT_PATTERN), F.lit(False))
+    num_ok = F.coalesce(is_integer(field(1)) & is_integer(field(4)) & is_integer(field(5)), F.lit(False))
     reason = (
         F.when(~F.col("_n").isin(5, 6), F.concat(F.lit("expected 5 or 6 fields, found "), F.col("_n").cast("string")))
         .when(~num_ok, F.lit("id, start or end is not an integer"))

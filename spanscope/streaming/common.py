@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from spanscope.tables import read_if_written
+
 FETCH_SCHEMA = T.StructType(
     [
         T.StructField("fetch_id", T.LongType()),
@@ -56,10 +58,8 @@ def write_epoch(df: DataFrame, out_dir: str, table: str, epoch: str) -> None:
 def read_log(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
     """All epochs of a log table, or an empty frame before the first batch."""
     path = os.path.join(out_dir, table)
-    try:
-        return spark.read.option("basePath", path).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema + ", epoch int")
+    log = read_if_written(spark, path)
+    return spark.createDataFrame([], schema + ", epoch int") if log is None else log
 
 
 def latest_epoch(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
