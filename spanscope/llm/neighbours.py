@@ -125,7 +125,7 @@ def nearest(
         .applyInPandas(search, "query_id long, id long, distance double")
         .where("id != query_id")
         .groupBy("query_id", "id").agg(F.min("distance").alias("distance"))
-    )
+    )
     order = Window.partitionBy("query_id").orderBy("distance", "id")
     return (
         candidates.withColumn("rank", F.row_number().over(order))

@@ -79,7 +79,7 @@ def binomial_tail(errors: int, trials: int, share: float) -> float:
     log = lambda k: (
         math.lgamma(trials + 1) - math.lgamma(k + 1) - math.lgamma(trials - k + 1)
         + k * math.log(share) + (trials - k) * math.log1p(-share)
-    )
+    )
     if errors >= trials * share:
         return 1.0
     return min(1.0, math.fsum(math.exp(log(k)) for k in range(errors + 1)))

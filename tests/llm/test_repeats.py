@@ -33,7 +33,7 @@ def test_repeats_equal_brute_force(spark, documents, work):
     texts = [
         None, "", "short", passage, words(20, 4) + passage + words(20, 5), passage[5:160] + "é" + passage[10:],
         "a" * 500, "ab" * 200, other + other, other[:99], other[:100], passage, "é" * 130,
-    ]
+    ]
     rows = sorted(remove_repeats(documents(texts), work).collect())
     assert [bytes(row.kept) for row in rows] == brute_force(texts, 100)
 
