@@ -10,50 +10,48 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
 
+import ahocorasick
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanscope.llm.bpe import SPLIT_PATTERN, Neighbours, growing, read_ranks, tokenizer_path
+from spanscope.llm.bpe import SPLIT_PATTERN, Neighbours, read_ranks, tokenizer_path
 from spanscope.llm.texts import map_values
 from spanscope.tables import load
 
 
 class PrefixTokens:
-    """The last token of each prefix of one piece."""
+    """The last token of each prefix of one piece.
 
-    def __init__(self, neighbours: Neighbours, growing: set[bytes], longest: int, piece: bytes = b""):
-        self.neighbours, self.growing, self.longest = neighbours, growing, longest
+    ``ending`` finds all tokens inside a string of bytes as characters, by the place where they end, with
+    their sizes.
+    """
+
+    def __init__(self, neighbours: Neighbours, ending: ahocorasick.Automaton, longest: int, piece: bytes = b""):
+        self.neighbours, self.ending, self.longest = neighbours, ending, longest
         self.piece, self.last = b"", [b""]
         self.append(piece)
 
-    def _prefixes(self, piece: bytes, first: int) -> Iterator[int]:
-        """Store the last tokens of the prefixes longer than ``first``, one at a time."""
-        ranks, growing, fit, last = self.neighbours.ranks, self.growing, self.neighbours.fit, self.last
-        # Places from which a longer token may still reach the end.
-        starts = [start for start in range(max(0, first - self.longest), first) if piece[start:first] in growing]
-        for end in range(first + 1, len(piece) + 1):
-            starts.append(end - 1)
-            token, open_starts = None, []
-            for start in starts:
-                since = piece[start:end]
-                if token is None and since in ranks and fit(last[start], since):
-                    token = since
-                if since in growing:
-                    open_starts.append(start)
-            if token is None:
-                raise ValueError(f"the vocabulary lacks the byte {piece[end - 1]}")
-            last.append(token)
-            starts = open_starts
-            yield end
+    def _extend(self, stop: int) -> None:
+        """Store the last tokens of the prefixes up to ``stop`` bytes that have none yet."""
+        known, fit, last = self.neighbours.known, self.neighbours.fit, self.last
+        done = len(last)
+        for at, (token, size) in self.ending.iter(self.piece.decode("latin-1"), max(0, done - self.longest), stop):
+            # Only one of the tokens that end here may follow what precedes it.
+            if at + 1 == done:
+                before = last[done - size]
+                fits = known.get((before, token))
+                if fits or fits is None and fit(before, token):
+                    last.append(token)
+                    done += 1
+        if done <= stop:
+            raise ValueError(f"the vocabulary lacks the byte {self.piece[done - 1]}")
 
     def append(self, more: bytes) -> None:
         """Extend the piece; what is stored for its prefixes stays."""
-        first, self.piece = len(self.piece), self.piece + more
-        for _ in self._prefixes(self.piece, first):
-            pass
+        self.piece += more
+        self._extend(len(self.piece))
 
     def replace(self, start: int, stop: int, by: bytes) -> int:
         """Put ``by`` in place of the bytes from ``start`` to ``stop``; returns how many prefixes were recomputed.
@@ -61,14 +59,16 @@ class PrefixTokens:
         Recomputing ends once as many last tokens in a row as the longest token has
         bytes are what they were, since later ones depend on nothing before them.
         """
-        old, shift, same, end = self.last, len(by) - (stop - start), 0, start + len(by)
+        old, shift, end = self.last, len(by) - (stop - start), start + len(by)
         self.piece = self.piece[:start] + by + self.piece[stop:]
         self.last = old[: start + 1]
-        for end in self._prefixes(self.piece, start):
-            same = same + 1 if end > start + len(by) and self.last[end] == old[end - shift] else 0
-            if same == self.longest:
-                break
-        self.last += old[end - shift + 1 :]
+        self._extend(end)
+        same = False
+        while end < len(self.piece) and not same:
+            first, end = end + 1, min(end + self.longest, len(self.piece))
+            self._extend(end)
+            same = self.last[first:] == old[first - shift : end + 1 - shift]
+        self.last += old[end + 1 - shift :]
         return end - start
 
     def tokens(self) -> list[bytes]:
@@ -83,18 +83,22 @@ class Encoder:
     """Encodes whole texts, keeping the ids of stretches that recur."""
 
     #: Stretches kept at once.
-    LIMIT = 500_000
+    LIMIT = 1_000_000
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.neighbours = ranks, Neighbours(ranks)
-        self.growing, self.longest = growing(ranks), max(map(len, ranks))
+        self.longest = max(map(len, ranks))
+        self.ending = ahocorasick.Automaton()
+        for token in ranks:
+            self.ending.add_word(token.decode("latin-1"), (token, len(token)))
+        self.ending.make_automaton()
         self.pieces = regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}
         # The pattern always starts a piece at a space before a non-space, so a text may be cut there.
         self.stretches = re.compile(r" (?=\S)").split
 
     def prefixes(self, piece: bytes) -> PrefixTokens:
-        return PrefixTokens(self.neighbours, self.growing, self.longest, piece)
+        return PrefixTokens(self.neighbours, self.ending, self.longest, piece)
 
     def _encode(self, stretch: str) -> bytes:
         """The ids of a space and ``stretch``, piece by piece."""

@@ -25,6 +25,8 @@ from spanscope.tables import load
 
 #: Characters in a chunk.
 CHUNK = 1 << 16
+#: Where the transducer always starts afresh.
+FRESH_START = re.compile(r" (?=\S)")
 
 
 def kind_of(char: str) -> str:
@@ -58,6 +60,7 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.neighbours = ranks, Neighbours(ranks)
         self.growing = growing(ranks)
+        self.stretches = Stretches(self)
         self.clear()
 
     def clear(self) -> None:
@@ -96,6 +99,9 @@ class Transducer:
                 starts = self.FRESH
             starts, added = self.feed(starts, char)
             key = ("S" + char, starts, added)
+        elif kind == mode:
+            starts, added = self.feed(starts, char)
+            key = (kind, starts, 0)
         else:
             contraction = mode + char
             if contraction in ("'s", "'t", "'m", "'d"):
@@ -125,15 +131,33 @@ class Transducer:
         state[char] = found = (self.state(key), before + added)
         return found
 
-    def count(self, text: str) -> int:
+    def walk(self, text: str) -> int:
+        """The tokens added along the path of ``text``, character by character."""
         state, total = self.begin, 0
         for char in text:
             state, added = state[char]
             total += added
         return total
 
+    def count(self, text: str) -> int:
+        """The tokens of ``text``; what a stretch from one fresh start to the next adds is remembered."""
+        first, *rest = FRESH_START.split(text)
+        if len(self.stretches) > self.LIMIT:
+            self.stretches.clear()
+        return self.walk(first) + sum(map(self.stretches.__getitem__, rest))
 
-FRESH_START = re.compile(r" (?=\S)")
+
+class Stretches(dict):
+    """The tokens that a space and a stretch add, by stretch."""
+
+    def __init__(self, transducer: Transducer):
+        self.transducer = transducer
+
+    def __missing__(self, stretch: str) -> int:
+        count = self.transducer.walk(" " + stretch)
+        if len(stretch) < 64:
+            self[stretch] = count
+        return count
 
 
 def state_map(transducer: Transducer, chunk: str) -> tuple[str, int | None, str]:
