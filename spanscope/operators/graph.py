@@ -57,8 +57,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
 def pagerank(
     edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-    damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 300, block: int = 5,
-    broadcast_nodes: int = 2_000_000,
+    damping: float = 0.85, tol: float = 1e-10, block: int = 5,
 ) -> DataFrame:
     """Weighted PageRank of an undirected graph: ``(node, rank)`` with ranks summing to 1.
 
@@ -66,10 +65,11 @@ def pagerank(
     weight of ``u``'s edges.  Every node has an edge, so no mass dangles.  The walk
     starts from the weighted degree distribution, the fixed point of the walk
     without teleport, and runs in blocks of ``block`` lazy rounds; each block ends
-    with a checkpoint and stops once the L1 change over the block is below ``tol``.
-    The rank vector has one row per node; it is broadcast to the edge partitions
-    when the node count is at most ``broadcast_nodes`` and shuffle-joined otherwise.
+    with a checkpoint.  It stops once the L1 change over the block is below ``tol``,
+    which it always reaches, as each round shrinks the change by ``damping``.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("the damping must be at least 0 and less than 1")
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     e = _undirected(edges, src, dst, weight)
@@ -78,21 +78,19 @@ def pagerank(
     total = out_w.agg(F.sum("w_total")).first()[0]
     n = out_w.count()
     ranks = out_w.select(F.col("src").alias("node"), (F.col("w_total") / F.lit(total)).alias("rank")).checkpoint()
+    if not n:
+        return ranks
     base = (1.0 - damping) / n
-    rounds = 0
-    while rounds < max_rounds:
+    while True:
         new = ranks
         for _ in range(block):
             side = new.withColumnRenamed("node", "src")
-            side = F.broadcast(side) if n <= broadcast_nodes else side
             contrib = trans.join(side, "src").select(
                 F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("c")
             )
             new = contrib.groupBy("node").agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("rank"))
-        rounds += block
         new = new.checkpoint()
         delta = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new
-        if delta is not None and delta < tol:
-            break
-    return ranks
+        if delta < tol:
+            return ranks

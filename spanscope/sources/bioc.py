@@ -18,7 +18,13 @@ from spanscope.schema import BIOC_SCHEMA, ENTITY_SET, SECTION_SET
 
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
-DOCTYPE_PATTERN = r"<!DOCTYPE[^>]*>"
+# A DOCTYPE may quote a ">" and may hold declarations in brackets.
+DOCTYPE_PATTERN = (
+    r"""<!DOCTYPE(?:[^\[>"']++|"[^"]*+"|'[^']*+')*+"""
+    r"""(?:\[(?:[^\]"'<]++|<!--(?s:.*?)-->|<|"[^"]*+"|'[^']*+')*+\]\s*+)?+>"""
+)
+# Comments, processing instructions and literal text, which may hold anything.
+OPAQUE_PATTERN = r"(?s)<!--.*?-->|<\?.*?\?>|<!\[CDATA\[.*?\]\]>"
 
 
 def _infon(infons: Column, key: str) -> Column:
@@ -43,9 +49,12 @@ def parse_bioc(raw: DataFrame, xml: str = "xml") -> DataFrame:
     parsed = parsed.withColumn("_doc", F.when(n_docs == 1, F.element_at(docs, 1)))
     n_title = F.coalesce(F.size(_passages_of("title")), F.lit(0))
     n_abstract = F.coalesce(F.size(_passages_of("abstract")), F.lit(0))
-    truncated = ~F.col(xml).rlike(r"</collection>\s*\z")
+    # ``from_xml`` stops at the end of the root, so what stands around the root is tested here.
+    markup = F.regexp_replace(cleaned, OPAQUE_PATTERN, "")
+    one_root = markup.rlike(r"\A\uFEFF?\s*<collection[\s>]") & markup.rlike(r"</collection\s*>\s*\z")
+    one_root = one_root & ~markup.rlike(r"</collection\s*>[^<]*<")
     reason = (
-        F.when(F.col("_p._corrupt_record").isNotNull() | truncated, F.lit("malformed XML"))
+        F.when(F.col("_p._corrupt_record").isNotNull() | ~one_root, F.lit("malformed XML"))
         .when(n_docs != 1, F.concat(F.lit("expected one document, found "), n_docs.cast("string")))
         .when(n_title == 0, F.lit("no title passage"))
         .when(n_title > 1, F.concat(n_title.cast("string"), F.lit(" title passages")))

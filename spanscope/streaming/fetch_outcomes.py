@@ -17,16 +17,14 @@ def hour_of(ts) -> F.Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
 
 
-def start_hourly_outcomes(fetches: DataFrame, out_dir: str, checkpoint: str, dedup_delay: str = "1 hour") -> StreamingQuery:
+def start_hourly_outcomes(fetches: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
     """Start counting fetches, successes and failures per fetch hour.
 
-    Redelivered copies carry the same arrival time as the original, so they are
-    dropped by fetch id within a watermark on ``landed_at``, which keeps the
-    de-duplication state bounded.  Hour groups are never closed, so a row landing
-    days late still updates its hour.  Each batch writes the full table under its
-    epoch; the newest epoch is the current result.
+    Each fetch id counts once, however late a row or its redelivered copy lands: the
+    state keeps every fetch id and one count per hour.  Each batch writes the full
+    table under its epoch; the newest epoch is the current result.
     """
-    rows = fetches.withWatermark("landed_at", dedup_delay).dropDuplicatesWithinWatermark(["fetch_id"])
+    rows = fetches.dropDuplicates(["fetch_id"])
     ok = (F.col("http_status") == 200) & F.col("xml").isNotNull() & (F.length("xml") > 0)
     counts = rows.groupBy(hour_of(F.col("fetched_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("fetches"), F.count_if(ok).alias("succeeded")

@@ -59,6 +59,21 @@ def test_rejections(spark):
     assert text == "BRCA2 and Breast Cancer. "
 
 
+def test_what_may_stand_around_the_root(spark):
+    # Deliberately altered copies of the made-up document.
+    subset = '<!DOCTYPE collection SYSTEM "a>b" [<!-- it\'s ] --> <!ELEMENT id (#PCDATA)> <!ENTITY x "]>">]>'
+    fine = [
+        DOC3 + "\n<!-- </collection> made <b>here</b> -->\n",
+        DOC3.replace("</collection>", "</collection >"),
+        DOC3.replace('<!DOCTYPE collection SYSTEM "BioC.dtd">', subset),
+        DOC3.replace("No entities", "<![CDATA[No </collection> <]]>"),
+    ]
+    bad = [DOC3 + "junk</collection>", DOC3 + "junk", DOC3 + DOC3[DOC3.index("<collection>") :], "junk" + DOC3, DOC3 + "<a/></collection>"]
+    rows = [(i, str(i), 200, xml) for i, xml in enumerate(fine + bad)] + [(9, "9", None, DOC3)]
+    report = {r["fetch_id"]: r["status"] for r in bioc.fetch_report(bioc.parse_bioc(fetch_rows(spark, rows))).collect()}
+    assert [report[i] for i in range(10)] == ["ok"] * 4 + ["rejected"] * 5 + ["failed"]
+
+
 def test_caret_import_rules(spark):
     files = spark.createDataFrame(
         [
