@@ -94,6 +94,28 @@ def nearby_entities(
     return reports.entity_frequencies(hits).select(*FREQUENCY_COLUMNS)
 
 
+def nearby_in_sentence(
+    spark: SparkSession,
+    data_dir: str,
+    type: str = "cellline",
+    ids: Iterable[str] | None = None,
+    distance: int = 30,
+) -> DataFrame:
+    """Mentions of ``type`` within ``distance`` characters of an anchor in the same sentence.
+
+    Each distinct mention counts once, however many anchors and sentences it has.
+    """
+    ents, sents = entities(spark, data_dir).select(*STORED), sentences(spark, data_dir)
+    anchors = spans.filter_property_in(ents, "identifier", anchor_ids(ents, ids))
+    anchors = spans.spans_in_scope(anchors.distinct(), sents, "a_")
+    mentions = spans.spans_in_scope(spans.filter_type(ents, type).distinct(), sents, "m_")
+    gap = F.greatest(F.expr("a_start_offset - m_end_offset"), F.expr("m_start_offset - a_end_offset"))
+    itself = F.struct(*[f"a_{c}" for c in STORED[1:]]).eqNullSafe(F.struct(*[f"m_{c}" for c in STORED[1:]]))
+    pairs = mentions.join(anchors, ["doc_id", "scope_start", "scope_end"]).where((gap >= 0) & (gap < distance) & ~itself)
+    hits = pairs.select("doc_id", *[F.col(f"m_{c}").alias(c) for c in STORED[1:]]).distinct()
+    return reports.entity_frequencies(hits).select(*FREQUENCY_COLUMNS)
+
+
 def sentence_genes(
     spark: SparkSession, data_dir: str, ids: Iterable[str] | None = None, type: str = "gene"
 ) -> DataFrame:
@@ -351,6 +373,21 @@ hits AS (
 {FREQUENCY_SELECT_SQL}
 """
 
+NEARBY_IN_SENTENCE_SQL = f"""
+WITH {DECODED_ENTITIES_SQL},
+hits AS (
+  SELECT DISTINCT m.* FROM decoded m
+  JOIN decoded a ON a.doc_id = m.doc_id AND a.identifier IN (SELECT identifier FROM anchors)
+    AND (a.start_offset - m.end_offset BETWEEN 0 AND 29 OR m.start_offset - a.end_offset BETWEEN 0 AND 29)
+    AND (a.annot_set, a.annot_type, a.start_offset, a.end_offset, a.annot_id, coalesce(a.other, ''))
+     <> (m.annot_set, m.annot_type, m.start_offset, m.end_offset, m.annot_id, coalesce(m.other, ''))
+  JOIN sentence_spans s ON s.doc_id = m.doc_id
+    AND s.start_offset <= least(m.start_offset, a.start_offset) AND greatest(m.end_offset, a.end_offset) <= s.end_offset
+  WHERE m.annot_type = 'cellline'
+)
+{FREQUENCY_SELECT_SQL}
+"""
+
 SENTENCE_GENES_SQL = f"""
 WITH {DECODED_ENTITIES_SQL},
 anchor_sentences AS (
