@@ -1,16 +1,16 @@
 """Iterative graph jobs over edge tables: connected components and PageRank.
 
-Each round is a join and an aggregation; lineage is cut with reliable
-``checkpoint()`` into the session's checkpoint directory, so a lost executor
+Each round is a join and an aggregation; lineage is cut with a table or a reliable
+``checkpoint()`` in the shared checkpoint directory, so a lost executor
 recomputes at most a few rounds and the plan does not grow with the round count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from spanscope.tables import ensure_checkpoint_dir
+from spanscope.tables import ensure_checkpoint_dir, work_dir
 
 
 def _undirected(edges: DataFrame, src: str, dst: str, weight: str | None = None) -> DataFrame:
@@ -28,30 +28,35 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     Rounds alternate two steps on an ever smaller edge table, until nothing changes: each
     node's larger neighbours, and then its smaller ones, are linked to the smallest
     neighbour instead.  Distances halve, so the number of rounds grows with the logarithm
-    of the longest path.  A hub is pre-aggregated before its key is shuffled.
+    of the longest path.  A hub is pre-aggregated before its key is shuffled.  Each round's
+    edges are written to the shared work folder.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
+    spark = edges.sparkSession
+    work = work_dir(spark, "components")
     ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
     nodes = ends.select(F.explode(F.array("a", "b")).alias("node")).distinct()
 
+    def both_ways(*pairs: tuple[str, str]) -> Column:
+        return F.inline(F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs)))
+
     def relink(pairs: DataFrame) -> DataFrame:
         """Link the neighbours ``b`` of each ``a`` to the smallest of them and ``a``."""
         least = pairs.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
         return pairs.join(least, "a")
 
-    links = ends.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before = None
-    while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = relink(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        small = relink(large)
-        small = small.select("a", F.col("least").alias("b")).unionByName(small.select(F.col("b").alias("a"), F.col("least").alias("b")))
-        links = small.where("a != b").distinct().checkpoint()
-        # Equal sums over two rounds mean equal tables.
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
+    def written(links: DataFrame, step: int) -> tuple[DataFrame, Row]:
+        """The links read again, and sums that are equal for equal tables."""
+        links.where("a != b").distinct().write.parquet(f"{work}/{step}")
+        links = spark.read.schema(links.schema).parquet(f"{work}/{step}")
+        return links, links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+    links, now = written(ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), 0)
+    before, step = None, 0
+    while now != before:
+        before, step = now, step + 1
+        large = relink(links.select(both_ways(("a", "b"), ("b", "a")))).where("b > a")
+        small = relink(large.select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+        links, now = written(small.select(both_ways(("a", "least"), ("b", "least"))), step)
     return nodes.join(links, nodes["node"] == links["a"], "left").select("node", F.coalesce("b", "node").alias("component"))
 
 

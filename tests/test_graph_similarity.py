@@ -44,3 +44,17 @@ def test_similar_sets_exact(spark):
             want[(a, b)] = j
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_components_of_long_paths_and_hubs(spark):
+    """A shuffled path of 131 nodes, a hub, a loop on one node and edges without an end."""
+    path = list(range(131))
+    random.Random(3).shuffle(path)
+    edges = list(itertools.pairwise(path)) + [(1000, n) for n in range(500, 700)] + [(2000, 2000), (7, None), (None, None)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    assert got == dict.fromkeys(path, 0) | dict.fromkeys([1000, *range(500, 700)], 500) | {2000: 2000}
+
+
+def test_components_of_no_edges(spark):
+    assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
