@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def ngrams(text: str, size: int) -> np.ndarray:
     """32-bit hashes of the distinct runs of ``size`` words; a shorter text is one run, without words there is none."""
-    words = np.array([xxhash.xxh3_64_intdigest(word) for word in WORD.findall(text.lower())], np.uint64)
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, WORD.findall(text.lower())), np.uint64)
     if not len(words):
         return np.array([], np.uint32)
     size = min(size, len(words))
@@ -59,7 +60,10 @@ def signature(items: np.ndarray) -> np.ndarray:
     """The MinHash token of each of ``TOKENS`` hash functions."""
     factors = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
     items = mix(items.astype(np.uint64) + np.uint64(1))
-    return np.array([(items * factor).min() for factor in factors], np.uint64)
+    least = np.full(TOKENS, 2**64 - 1, np.uint64)
+    for start in range(0, len(items), 1024):
+        least = np.minimum(least, np.multiply.outer(factors, items[start : start + 1024]).min(axis=1))
+    return least
 
 
 def meeting_chance(depth: int) -> float:
@@ -77,15 +81,17 @@ def runs_for(recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - meeting_chance(DEPTH)))
 
 
-def chosen_paths(tokens: np.ndarray, threshold: float, run: int) -> np.ndarray:
-    """The buckets in which a set ends; each step chooses ``1 / threshold`` tokens on average."""
-    limit = np.uint64(min(2**64 - 1, int(2**64 / (threshold * len(tokens)))))
-    own = mix(tokens + mix(np.arange(len(tokens), dtype=np.uint64)))
-    paths = mix(np.array([run + 1], np.uint64))
+def chosen_paths(signatures: np.ndarray, threshold: float, runs: int) -> list[np.ndarray]:
+    """For each signature the buckets in which its set ends; each step chooses ``1 / threshold`` tokens on average."""
+    sets, tokens = signatures.shape
+    limit = np.uint64(min(2**64 - 1, int(2**64 / (threshold * tokens))))
+    own = mix(signatures + mix(np.arange(tokens, dtype=np.uint64)))
+    paths, owner = np.tile(mix(np.arange(1, runs + 1, dtype=np.uint64)), sets), np.repeat(np.arange(sets), runs)
     for _ in range(DEPTH):
-        steps = mix(paths[:, None] ^ own[None, :])
-        paths = np.unique(steps[mix(steps) < limit])
-    return paths
+        steps = mix(paths[:, None] ^ own[owner])
+        chosen = mix(steps) < limit
+        paths, owner = steps[chosen], np.repeat(owner, chosen.sum(axis=1))
+    return np.split(paths, np.searchsorted(owner, np.arange(1, sets)))
 
 
 def alike(signatures: np.ndarray, least: float) -> np.ndarray:
@@ -173,15 +179,15 @@ def similar_texts(
     def start_sets() -> Callable:
         def sets(texts: list[str | None]) -> list[list]:
             rows = []
-            for text in texts:
-                items = ngrams(text or "", size)
-                if not len(items):
-                    rows.append((None, None, None, None))
-                    continue
-                tokens = signature(items)
-                buckets = np.concatenate([chosen_paths(tokens, threshold, run) for run in range(runs)])
-                node = int(np.int64(xxhash.xxh3_64_intdigest(items.tobytes()) - 2**63))
-                rows.append((node, buckets.view(np.int64), (tokens >> np.uint64(48)).astype(np.uint16).tobytes(), items.tobytes()))
+            for some in batched(texts, 50):
+                found = [ngrams(text or "", size) for text in some]
+                signatures = np.array([signature(items) for items in found])
+                for items, tokens, buckets in zip(found, signatures, chosen_paths(signatures, threshold, runs)):
+                    if not len(items):
+                        rows.append((None, None, None, None))
+                        continue
+                    node = int(np.int64(xxhash.xxh3_64_intdigest(items.tobytes()) - 2**63))
+                    rows.append((node, buckets.view(np.int64), (tokens >> np.uint64(48)).astype(np.uint16).tobytes(), items.tobytes()))
             return list(zip(*rows)) or [[], [], [], []]
 
         return sets
