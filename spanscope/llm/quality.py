@@ -6,7 +6,8 @@ no part in setting that measure then certify a cutoff for each stratum: the lowe
 which an exact binomial test still shows that at most a given share of the stratum's good
 documents lies above.  The cutoffs are tested from the highest down and testing ends at the
 first failure, which keeps the error level without a correction for their number; the
-number of strata is corrected for.
+number of strata is corrected for.  A stratum with too few labelled documents for any
+cutoff to pass has none.
 """
 
 from __future__ import annotations
@@ -95,14 +96,12 @@ def certified_cutoff(errors: list[int], trials: int, share: float, level: float)
     return found
 
 
-def certify(
-    rated: DataFrame, rejects: float = 0.02, level: float = 0.05, largest: int = 40, least: int = 200
-) -> tuple[Column, dict[str | None, float]]:
-    """Badness and the cutoff of each stratum, from ``rated``: ``stratum``, ``good``, ``fold`` and the statistics.
+def certify(rated: DataFrame, work: str, rejects: float = 0.02, level: float = 0.05) -> tuple[Column, DataFrame]:
+    """Badness, and ``stratum`` and ``cutoff`` of each stratum with good documents that certify.
 
-    Fold 0 of four sets what good documents show, the others certify.  The ``largest``
-    strata with ``least`` good documents get their own cutoff; the key None holds the one
-    for all others, certified on all strata together.
+    ``rated`` has ``stratum``, ``good``, ``fold`` and the statistics.  Fold 0 of four sets
+    what good documents show, the others certify.  A null stratum is one of its own.  The
+    counts of the strata are written to ``work``.
     """
     good = rated.where("good")
     ratios = [F.expr(ratio).cast("double") for ratio, _ in RULES.values()]
@@ -111,14 +110,12 @@ def certify(
         *(ratio / max(value or 0.0, floor) for ratio, value, (_, floor) in zip(ratios, usual, RULES.values()))
     )
     held_out = good.where("fold > 0").withColumn("badness", badness)
-    counts = [F.count("*"), *(F.count_if(F.col("badness") > cutoff) for cutoff in CUTOFFS)]
-    strata = held_out.where("stratum is not null").groupBy("stratum").agg(*counts)
-    own = strata.where(strata[1] >= least).orderBy(F.desc(strata[1]), "stratum").limit(largest).collect()
-    together = [None, *held_out.agg(*counts).first()]
-    return badness, {
-        stratum: certified_cutoff(errors, trials, rejects, level / (len(own) + 1))
-        for stratum, trials, *errors in [*own, together]
-    }
+    errors = F.array(*(F.count_if(F.col("badness") > cutoff) for cutoff in CUTOFFS))
+    held_out.groupBy("stratum").agg(F.count("*").alias("trials"), errors.alias("errors")).write.parquet(work)
+    strata = rated.sparkSession.read.parquet(work)
+    own_level = level / max(strata.count(), 1)
+    cutoff = F.udf(lambda errors, trials: certified_cutoff(errors, trials, rejects, own_level), "double")
+    return badness, strata.select("stratum", cutoff("errors", "trials").alias("cutoff"))
 
 
 def apply_quality_rules(
@@ -134,25 +131,22 @@ def apply_quality_rules(
 
     ``labels`` has ``id_col`` and ``quality`` (1: good); a document with several labels is
     good if all say so.  Texts of under 50 words, or with over half of their words in
-    repeated windows, fail whatever the cutoffs say.  Null texts count as empty; rows with
-    a null stratum take the common cutoff; without labels no cutoff can be certified and
-    only the base rules reject.  The statistics are written once to ``work``, a new folder
-    that all executors share.
+    repeated windows, fail whatever the cutoffs say.  Null texts count as empty.  Where a
+    stratum has too few labels to certify a cutoff, its cutoff is infinite and only the base
+    rules reject.  Results of the steps are written to ``work``, a new folder that all
+    executors share.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col), F.col(stratum_col).cast("string").alias("stratum"), F.col(text_col).alias("text"))
-    text_statistics(rows, [id_col, "stratum"]).write.parquet(work)
-    measured = spark.read.parquet(work)
+    text_statistics(rows, [id_col, "stratum"]).write.parquet(f"{work}/statistics")
+    measured = spark.read.parquet(f"{work}/statistics")
     marks = labels.where("quality is not null").groupBy(id_col).agg((F.min("quality") == 1).alias("good"))
     rated = measured.join(marks, id_col).withColumn("fold", F.pmod(F.xxhash64(id_col), F.lit(4)))
-    badness, cutoffs = certify(rated, **limits)
-    common = F.lit(cutoffs.pop(None))
-    cutoff = common
-    if cutoffs:
-        known = F.create_map(*(F.lit(x) for pair in cutoffs.items() for x in pair))
-        cutoff = F.coalesce(F.try_element_at(known, F.coalesce("stratum", F.lit(""))), common)
+    badness, cutoffs = certify(rated, f"{work}/strata", **limits)
+    cutoffs = cutoffs.withColumnRenamed("stratum", "certified")
+    cutoff = F.coalesce("cutoff", F.lit(math.inf))
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
-    return measured.select(
+    return measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("certified")), "left").select(
         id_col,
         *STATISTICS,
         failed.alias("base_failed"),
