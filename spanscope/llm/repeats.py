@@ -6,15 +6,20 @@ sent to their anchor's hash, so equal windows meet.  Where whole stretches aroun
 are equal, hashes settle it.  Where stretches with one anchor differ somewhere, their texts
 are put side by side and their suffixes are sorted in two stages: directly only those
 smaller than their successors, the rest by a scan of the buckets.  Adjacent suffixes that
-share ``length`` bytes are then repeated windows.
+share ``length`` bytes are then repeated windows.  Where the stretches of one anchor are too
+many for one sort, as around a common short line, they are cut into their windows, which
+are dealt by their hash: equal windows still meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +34,10 @@ PLACE_BITS = 31
 BASE = 0x2545F4914F6CDD1D
 #: Bytes whose suffixes are sorted at once, unless one anchor has more.
 BLOCK = 1 << 16
+#: Bytes of stretches with one anchor from which they are cut into windows.
+LARGE = 1 << 20
+#: Stretches whose windows are cut together.
+TOGETHER = 2000
 
 
 class Anchors:
@@ -116,11 +125,41 @@ def repeated_windows(texts: list[bytes], length: int) -> Iterator[tuple[int, int
         group, last = [start], window
 
 
+def cut_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The rows with ``part`` 0 as they are; of the others every window, dealt to so many parts by its hash.
+
+    A window that an earlier place among the same rows holds is a copy for sure.  It comes
+    without its bytes and in any part, so that a common window does not gather in one task.
+    """
+    held: list[dict] = []
+    for batch in chain(batches, (None,)):
+        if batch is not None:
+            schema, whole = batch.schema, pc.equal(batch.column("part"), 0)
+            yield batch.filter(whole)
+            held.extend(batch.filter(pc.invert(whole)).to_pylist())
+        while len(held) >= TOGETHER or (batch is None and held):
+            seen: dict[bytes, tuple] = {}
+            rows = []
+            for row in sorted(held[:TOGETHER], key=lambda row: (row["id"], row["mark"], row["start"])):
+                for at in range(len(row["bytes"]) - length + 1):
+                    window, place = row["bytes"][at : at + length], (row["id"], row["mark"], row["start"] + at)
+                    if seen.setdefault(window, place) == place:
+                        rows.append((row["anchor"], 1 + crc32(window) % row["part"], *place, window))
+                    else:
+                        rows.append((row["anchor"], -1 - sum(place) % row["part"], *place, b""))
+            del held[:TOGETHER]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), schema.types)), schema=schema)
+
+
 def compare_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The repeated ranges among texts sorted by anchor and place."""
+    """The repeated ranges among texts sorted by anchor, part and place; an empty text is a window known as a copy."""
 
     def ranges(ids: list, marks: list, firsts: list, texts: list[bytes]) -> pa.RecordBatch:
-        found: dict[int, list[int]] = {}
+        # Rows that repeat a document bring the same places again.
+        places = np.array([ids, marks, firsts])
+        own = np.flatnonzero(np.append(True, np.any(places[:, 1:] != places[:, :-1], axis=0)))
+        ids, marks, firsts, texts = ([column[i] for i in own] for column in (ids, marks, firsts, texts))
+        found: dict[int, list[int]] = {i: [0] for i, text in enumerate(texts) if not text}
         for text, start in repeated_windows(texts, length):
             found.setdefault(text, []).append(start)
         rows = []
@@ -134,10 +173,10 @@ def compare_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterato
 
     held: tuple[list, ...] = ([], [], [], [])
     size = 0
-    for _, *columns in sorted_groups(batches, 1):
+    for _, _, *columns in sorted_groups(batches, 2):
         for own, more in zip(held, columns):
             own.extend(more.tolist())
-        size += sum(map(len, columns[-1]))
+        size += sum(map(len, columns[-1])) + len(columns[-1])
         if size >= BLOCK:
             yield ranges(*held)
             held, size = ([], [], [], []), 0
@@ -218,7 +257,19 @@ def remove_repeats(
     wanted = wanted.agg(F.collect_list(F.struct("anchor", "start", "stop")).alias("wanted"))
     cut = lambda w: F.struct(w["anchor"], w["start"], F.substring("bytes", (w["start"] + 1).cast("int"), (w["stop"] - w["start"]).cast("int")).alias("bytes"))
     pieces = keyed.join(wanted, ["id", "mark"]).select("id", "mark", F.inline(F.transform("wanted", cut)))
-    pieces = pieces.select("anchor", "id", "mark", "start", "bytes").repartition("anchor").sortWithinPartitions("anchor", "id", "mark", "start")
+    # Anchors with many stretches, and the number of parts that their windows are dealt to.
+    size = F.col("stop") - F.col("start")
+    large = marked.where("not copied").groupBy("anchor").agg(F.sum(size).alias("size"), F.sum((size - length + 1) * length).alias("cut"))
+    large = large.where(F.col("size") > LARGE).select("anchor", F.ceil(F.col("cut") / BLOCK).alias("part"))
+    large.write.parquet(f"{work}/large")
+    large = spark.read.parquet(f"{work}/large")
+    columns = ["anchor", "part", "id", "mark", "start", "bytes"]
+    if large.isEmpty():
+        pieces = pieces.withColumn("part", F.lit(0).cast("long")).select(columns)
+    else:
+        pieces = pieces.join(large, "anchor", "left").withColumn("part", F.coalesce("part", F.lit(0))).select(columns)
+        pieces = pieces.mapInArrow(lambda batches: cut_windows(batches, length), pieces.schema)
+    pieces = pieces.repartition("anchor", "part").sortWithinPartitions(columns[:-1])
     pieces.mapInArrow(
         lambda batches: compare_stretches(batches, length), "id long, mark long, start long, stop long"
     ).write.parquet(f"{work}/ranges")

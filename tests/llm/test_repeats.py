@@ -1,5 +1,9 @@
 import random
+from collections import Counter
 
+import pyarrow as pa
+
+from spanscope.llm import repeats
 from spanscope.llm.repeats import remove_repeats, suffix_array
 from spanscope.llm.similar_texts import ngrams, similar_texts
 
@@ -38,10 +42,38 @@ def test_repeats_equal_brute_force(spark, documents, work):
     assert [bytes(row.kept) for row in rows] == brute_force(texts, 100)
 
 
+def test_many_stretches_of_one_anchor(spark, documents, work, monkeypatch):
+    # A common line too short to be a repeat by itself; some of its surroundings are repeated as well.
+    line, common = words(12, 9)[:60], words(20, 10)[:70]
+    texts = [words(30, 100 + i) + (common if i % 3 == 0 else "") + line + words(30, 200 + i // 2) for i in range(60)]
+    monkeypatch.setattr(repeats, "LARGE", 2000)
+    monkeypatch.setattr(repeats, "BLOCK", 4000)
+    rows = sorted(remove_repeats(documents(texts), work).collect())
+    assert [bytes(row.kept) for row in rows] == brute_force(texts, 100)
+    assert spark.read.parquet(f"{work}/large").count() > 0
+
+
+def test_windows_of_large_groups_are_dealt_out():
+    line, rows = words(12, 9)[:60].encode(), []
+    for i in range(300):
+        text = words(12, 300 + i)[:50].encode() + line + words(12, 700 + i)[:50].encode()
+        rows.append({"anchor": 1, "part": 40, "id": i, "mark": 0, "start": 0, "bytes": text})
+    batch = pa.RecordBatch.from_pylist(rows)
+    sizes = Counter()
+    for part in repeats.cut_windows(iter([batch]), 100):
+        for row in part.to_pylist():
+            sizes[row["part"]] += len(row["bytes"])
+    assert max(sizes.values()) < 0.1 * sum(sizes.values())
+
+
 def test_repeats_of_rows_and_empty_tables(spark, documents, work):
     text = words(60, 6)
     twice = documents([text]).unionByName(documents([text]))
     assert [bytes(row.kept).decode() for row in remove_repeats(twice, work).collect()] == [text, text]
+    line = words(12, 9)[:60]
+    near = documents([text + line + words(30, 11), words(30, 12) + line + words(30, 13)])
+    rows = remove_repeats(near.unionByName(near), work + "-near").collect()
+    assert all(bytes(row.kept).decode() == row.text for row in rows)
     assert remove_repeats(documents([]), work + "-empty").count() == 0
 
 
