@@ -5,11 +5,14 @@ hexadecimal strings.  Other candidates are long runs of the characters that enco
 consist of.  A window slides over each candidate; the Shannon entropy of its characters
 follows from counts that change by one character in and one out.  What counts as random
 depends on the classes of characters that the candidate mixes.  Candidates of well-known
-harmless forms are let through.
+harmless forms are let through.  Known forms are cut out first, and what remains around
+them is judged by itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +28,19 @@ CLASSES = {
     "hexadecimal": ("^[0-9A-Fa-f]+$", 3.0),
     "letters and digits": ("(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])", 3.6),
     "one case and digits": ("(?=.*[0-9].*[0-9].*[0-9])(?=.*[A-Za-z])", 3.6),
-    "letters": ("", 9.0),
+    "letters of both cases": ("(?=.*[A-Z])(?=.*[a-z]).*[A-Za-z0-9+]{20}", 3.8),
+    "capitals": ("[A-Z0-9+]{20}", 3.6),
+    "small letters and a digit": ("(?=.*[0-9]).*[a-z0-9+]{20}", 3.8),
+    # Long compound words are as mixed as random small letters.
+    "others": ("", 9.0),
 }
+#: A number, or letters that are few, all small or capitalized like words.
+WORD = "(?>(?:[A-Za-z]{1,19}|[a-z]+|[a-z]*(?:[A-Z]{1,4}[a-z]{2,})+[A-Z]{0,4})(?![A-Za-z])|[0-9]+)"
 #: Harmless forms: UUIDs, paths of plain words, dates with times.
 ALLOWED = [
     "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    "^[/_-]?([A-Za-z]+|[0-9]+)([/_=-]+([A-Za-z]+|[0-9]+))*[/_-]?$",
-    "^[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    f"^[/_-]?{WORD}([/_=-]+{WORD})*[/_-]?$",
+    "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T_]?[0-9+_-]*Z?$",
 ]
 SPAN = "struct<start: int, rank: int, end: int, kind: string>"
 
@@ -98,8 +107,25 @@ def window_entropy(candidate: Column, window: int) -> Column:
     return F.log2(F.lit(float(window))) - least / window
 
 
-def random_strings(text: Column, known: Column, window: int) -> Column:
-    """Spans of candidates that look random, outside the ``known`` spans."""
+def replace_spans(text: Column, spans: Column, by: Callable[[Column], Column]) -> Column:
+    """``text`` with ``by(length)`` in place of what each of the sorted ``spans`` covers."""
+
+    def cut(state: Column, span: Column) -> Column:
+        # Spans of different kinds may overlap; what an earlier one covered is gone already.
+        gap = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        length = span["end"] - F.greatest(state["at"], span["start"])
+        parts = F.when(span["end"] <= state["at"], state["parts"]).otherwise(
+            F.concat(state["parts"], F.array(gap, by(length)))
+        )
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
+
+    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
+    end = lambda state: F.concat(F.concat_ws("", state["parts"]), F.substring(text, state["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, end)).otherwise(text)
+
+
+def random_strings(text: Column, window: int) -> Column:
+    """Spans of candidates that look random."""
     candidates = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
 
     def random(candidate: Column) -> Column:
@@ -114,9 +140,7 @@ def random_strings(text: Column, known: Column, window: int) -> Column:
             window_entropy(candidate, window) >= least
         )
 
-    spans = matches(text, CANDIDATE, "entropy", len(KNOWN_FORMS), F.transform(candidates, random))
-    apart = lambda span: ~F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-    return F.filter(spans, apart)
+    return matches(text, CANDIDATE, "entropy", len(KNOWN_FORMS), F.transform(candidates, random))
 
 
 def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text", window: int = 20) -> DataFrame:
@@ -135,7 +159,8 @@ def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text", windo
     rows = docs.select(*keep, F.col(text_col).alias("text_"))
     return (
         rows.withColumn("known", F.sort_array(F.concat(*forms)))
-        .withColumn("added", random_strings(text, F.col("known"), window))
+        .withColumn("rest_", replace_spans(text, F.col("known"), lambda length: F.repeat(F.lit(" "), length)))
+        .withColumn("added", random_strings(F.col("rest_"), window))
         .select(*keep, "known", "added")
     )
 
@@ -144,20 +169,7 @@ def redact(docs: DataFrame, text_col: str = "text", window: int = 20, by: str =
     """``docs`` with every secret in ``text_col`` replaced; null texts and texts without secrets stay as they are."""
     others = [name for name in docs.columns if name != text_col]
     found = find_secrets(docs.withColumn("whole_", F.col(text_col)), [*others, "whole_"], text_col, window)
-    text = F.col("whole_")
-
-    def cut(state: Column, span: Column) -> Column:
-        # Spans of different kinds may overlap; what an earlier one covered is gone already.
-        gap = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        parts = F.when(span["end"] <= state["at"], state["parts"]).otherwise(
-            F.concat(state["parts"], F.array(gap, F.lit(by)))
-        )
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
-    end = lambda state: F.concat(F.concat_ws("", state["parts"]), F.substring(text, state["at"] + 1, F.length(text)))
-    spans = F.sort_array(F.concat("known", "added"))
-    clean = F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, end)).otherwise(text)
+    clean = replace_spans(F.col("whole_"), F.sort_array(F.concat("known", "added")), lambda _: F.lit(by))
     return found.withColumn(text_col, clean).select(*docs.columns)
 
 
