@@ -5,11 +5,13 @@ over, which acts like a random rotation at the cost of additions.  A vector's bu
 the signed axis it then lies nearest to.  A query looks into the buckets of its several
 nearest axes in every table, and all candidates found there are ranked by their exact
 distance.  Vectors and queries meet in tasks that hold one block of one bucket, and only
-the nearest of each block go on.
+the nearest of each block go on.  Queries that find too few neighbours in this way are
+compared with all vectors, block by block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spanscope.tables import load
+from spanscope.tables import load, work_dir
 
 #: Vectors in a block of a bucket.
 BLOCK = 20_000
@@ -90,6 +92,8 @@ def nearest(
     non-finite components take no part; all vectors must have one length.  Of rows with the
     same vector only the ``count`` + 1 smallest ids can be among the nearest, so only these
     are hashed, however many copies there are.  A repeated id counts once for each query.
+    Queries get fewer than ``count`` rows only if there are no more.  What the buckets yield
+    is written to a new folder under the session's checkpoint folder.
     """
     rows = valid_vectors(table, id_col, vector_col).distinct()
     same = lambda *more: Window.partitionBy("vector", *more).orderBy("id")
@@ -101,7 +105,8 @@ def nearest(
     # Large buckets are searched in blocks; each query goes to every block of its buckets.
     sizes = index.groupBy("table", "bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     index = index.join(sizes, ["table", "bucket"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    probing = hashed(valid_vectors(queries, id_col, vector_col).distinct(), tables, probes).join(sizes, ["table", "bucket"])
+    asked = valid_vectors(queries, id_col, vector_col).distinct()
+    probing = hashed(asked, tables, probes).join(sizes, ["table", "bucket"])
     probing = probing.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -118,20 +123,41 @@ def nearest(
                 found.append(pd.DataFrame({"query_id": query, "id": ids[near][order], "distance": exact[order]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "distance": []})
 
-    keys = ["table", "bucket", "block"]
-    candidates = (
-        probing.select(*keys, "id", "vector").groupBy(*keys)
-        .cogroup(index.select(*keys, "id", "vector").groupBy(*keys))
-        .applyInPandas(search, "query_id long, id long, distance double")
-        .where("id != query_id")
-        .groupBy("query_id", "id").agg(F.min("distance").alias("distance"))
-    )
-    order = Window.partitionBy("query_id").orderBy("distance", "id")
-    return (
-        candidates.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= count)
-        .select("query_id", "rank", "id", "distance")
+    def ranked(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+        """The nearest of all pairs that agree in ``keys``."""
+        candidates = (
+            left.select(*keys, "id", "vector").groupBy(*keys)
+            .cogroup(right.select(*keys, "id", "vector").groupBy(*keys))
+            .applyInPandas(search, "query_id long, id long, distance double")
+            .where("id != query_id")
+            .groupBy("query_id", "id").agg(F.min("distance").alias("distance"))
+        )
+        order = Window.partitionBy("query_id").orderBy("distance", "id")
+        return (
+            candidates.withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= count)
+            .select("query_id", "rank", "id", "distance")
+        )
+
+    spark, work = table.sparkSession, work_dir(table.sparkSession, "neighbours")
+    ranked(probing, index, "table", "bucket", "block").write.parquet(work)
+    found = spark.read.parquet(work)
+    served = found.where(F.col("rank") == count).select(F.col("query_id").alias("id"))
+    short = asked.join(served, "id", "left_anti")
+    n_short = short.count()
+    if not n_short:
+        return found
+    # Each block of these queries meets each block of vectors.
+    blocks, parts = math.ceil(few.count() / BLOCK), math.ceil(n_short / BLOCK)
+    dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(max(n, 1))).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))
+    exact = ranked(
+        short.withColumn("part", dealt(parts)).withColumn("block", every(blocks)),
+        few.withColumn("block", dealt(blocks)).withColumn("part", every(parts)),
+        "part",
+        "block",
     )
+    return found.join(served.withColumnRenamed("id", "query_id"), "query_id", "left_semi").select(exact.columns).unionByName(exact)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
