@@ -233,7 +233,7 @@ def dictionary_tagging(spark: SparkSession, data_dir: str, min_length: int = 3)
     Matching is a join, not a scan per form: each form is keyed by its first run
     of letters and digits, the texts are cut into such runs with their offsets, and
     the two meet on equal runs; candidates are then checked against the text.
-    Forms without any letter or digit are not matched.
+    The rare forms without any letter or digit meet the texts on their first character.
     """
     from spanscope.operators.tokens import letter_digit_runs
 
@@ -249,13 +249,19 @@ def dictionary_tagging(spark: SparkSession, data_dir: str, min_length: int = 3)
         "form", F.col("b.identifier").alias("identifier"), F.col("b.annot_type").alias("annot_type"),
         first_run.alias("_run"),
         F.length(F.regexp_extract("form", "^[^\\p{L}\\p{Nd}]*", 0)).cast("bigint").alias("_k"),
-    ).where(F.length("_run") > 0)
+    )
+    symbols = dictionary.where("_run = ''").withColumn("_first", F.substring("form", 1, 1))
+    dictionary = dictionary.where("_run != ''")
 
     t = texts(spark, data_dir)
     runs = letter_digit_runs(t)
     cand = runs.join(dictionary, runs["token"] == dictionary["_run"], "inner").select(
         "doc_id", "form", "identifier", "annot_type", (F.col("start") - F.col("_k")).alias("start_offset")
-    ).withColumn("end_offset", F.col("start_offset") + F.length("form"))
+    )
+    characters = t.select("doc_id", F.posexplode(F.split("text", "")).alias("start", "_first"))
+    cand = cand.unionByName(characters.join(F.broadcast(symbols), "_first").select(
+        "doc_id", "form", "identifier", "annot_type", F.col("start").cast("bigint").alias("start_offset")
+    )).withColumn("end_offset", F.col("start_offset") + F.length("form"))
     cand = cand.where(F.col("start_offset") >= 0)
     checked = cand.join(t, "doc_id", "inner")
     s, e, text = F.col("start_offset"), F.col("end_offset"), F.col("text")
