@@ -14,7 +14,9 @@ from spanscope.schema import STAGES, STORED
 from spanscope.sources import bioc, keys as keysrc
 from spanscope.sources.fetches import current_fetches as pick_current
 from spanscope.sources.fetches import latest_attempt
-from spanscope.sources.store import write_annotations
+from spanscope.sources.store import SPAN_FOLDERS
+from spanscope.sources.versions import open_version, publish, read_table
+from spanscope.sources.versions import write_documents as store_documents
 from spanscope.tables import load, read_if_written, work_dir
 
 
@@ -110,12 +112,11 @@ def corpus_outcomes(keys: DataFrame, parsed: DataFrame) -> DataFrame:
 def build_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keys and fetched XML to a text table, the three layers and the outcome rows.
 
-    Writes under ``out_dir`` (default a new folder under the checkpoint root):
-    ``raw`` (each key's chosen payload; a rerun adds those of new keys),
-    ``texts``, ``layers`` (partitioned by set and type) and ``outcomes``.  Every
-    layer comes from parsed documents only, so a document gets all of its layers
-    or none, and every table is written whole, so a rerun replaces rather than
-    duplicates.  Returns the outcome rows.
+    Under ``out_dir`` (default a new folder under the checkpoint root) lie ``raw``, each
+    key's chosen payload, to which a rerun adds those of new keys, and a versioned store of
+    ``texts``, ``sections``, ``entities``, ``sentences`` (layers in folders by set and type)
+    and ``outcomes``.  All appear at once, so a document has all of its layers or none, and
+    whoever reads during a rerun sees the corpus before it.  Returns the outcome rows.
     """
     out = out_dir or work_dir(spark, "corpus")
     keys = _keys(spark, data_dir)
@@ -127,19 +128,36 @@ def build_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     chosen.select("doc_id", "fetch_id", "fetched_at", "xml").write.mode("append").parquet(raw_path)
     raw = spark.read.parquet(raw_path).join(keys, "doc_id", "left_semi")
     # parse each payload once for all outputs; a lost cached partition is recomputed from the landed raw table
-    parsed = bioc.parse_bioc(raw.withColumn("http_status", F.lit(200))).persist(StorageLevel.MEMORY_AND_DISK)
-    texts = bioc.document_text(parsed)
-    texts.write.mode("overwrite").parquet(os.path.join(out, "texts"))
-    texts = spark.read.parquet(os.path.join(out, "texts"))
-    layers = (
-        bioc.section_annotations(parsed).select(*STORED)
-        .unionByName(bioc.entity_annotations(parsed).select(*STORED))
-        .unionByName(sentence_spans(texts).select(*STORED))
-    )
-    write_annotations(layers, os.path.join(out, "layers"), mode="overwrite")
-    corpus_outcomes(keys, parsed).write.mode("overwrite").parquet(os.path.join(out, "outcomes"))
+    parsed = bioc.parse_bioc(raw.withColumn("http_status", F.lit(200))).drop("xml").persist(StorageLevel.MEMORY_AND_DISK)
+    tables = corpus_tables(parsed)
+    publish(spark, out, tables | {"outcomes": corpus_outcomes(keys, parsed)}, folders=SPAN_FOLDERS)
     parsed.unpersist()
-    return spark.read.parquet(os.path.join(out, "outcomes")).select("doc_id", "stage", "status", "error")
+    return read_table(spark, out, "outcomes")
+
+
+def corpus_tables(parsed: DataFrame) -> dict[str, DataFrame]:
+    """The texts of parsed documents and their three layers."""
+    texts = bioc.document_text(parsed)
+    return {
+        "texts": texts,
+        "sections": bioc.section_annotations(parsed).select(*STORED),
+        "entities": bioc.entity_annotations(parsed).select(*STORED),
+        "sentences": sentence_spans(texts).select(*STORED),
+    }
+
+
+def write_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each document's current payload and its text, null if the payload is rejected, as a stored table.
+
+    Documents that ``out_dir`` (default a new folder under the checkpoint root) holds already
+    are replaced if they are written again, and stay otherwise.  Returns the rows stored there.
+    """
+    out = out_dir or work_dir(spark, "documents")
+    parsed = parsed_current(_fetches(spark, data_dir))
+    # The XML of a rejected payload is kept; only its text is missing.
+    text = bioc.plain_text()
+    store_documents(parsed.select("doc_id", "xml", F.when(F.col("parse_ok"), text).alias("text")), out)
+    return read_table(spark, out, "documents")
 
 
 def stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,39 +230,30 @@ def refetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_layer(stored: DataFrame, new_rows: DataFrame, new_docs: DataFrame) -> DataFrame:
-    """Stored rows of documents not in ``new_docs``, plus ``new_rows``: a per-document replace."""
-    keep = stored.join(new_docs.select("doc_id"), "doc_id", "left_anti")
-    return keep.unionByName(new_rows)
-
-
 def upsert_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge newly fetched documents into the stored corpus, replacing each refetched document whole.
 
-    The merged texts and layers are written as a complete new version under
-    ``out_dir`` (default a new folder under the checkpoint root), so readers see the
-    old version or the new one, never a mix.  The merge is a pure function of its
-    inputs, so repeating it gives the same rows.  Returns the merged entity layer.
+    ``out_dir`` (default a new folder under the checkpoint root) holds the corpus as a
+    versioned store of texts and layers; the given tables are its first version.
+    Texts and all layers of the new documents are replaced at once, so no reader sees a
+    document half replaced, and merging the same fetches again gives the same rows.  Returns
+    the merged entity layer.
     """
     out = out_dir or work_dir(spark, "upsert")
-    parsed = parsed_current(_fetches(spark, data_dir))
-    new_docs = bioc.usable(parsed).select("doc_id")
-    new_text = bioc.document_text(parsed)
-    merged = {
-        "doc_texts": merge_layer(load(spark, data_dir, "doc_texts").select("doc_id", "text"), new_text, new_docs),
-        "entity_spans": merge_layer(load(spark, data_dir, "entity_spans").select(*STORED), bioc.entity_annotations(parsed).select(*STORED), new_docs),
-        "section_spans": merge_layer(load(spark, data_dir, "section_spans").select(*STORED), bioc.section_annotations(parsed).select(*STORED), new_docs),
-        "sentence_spans": merge_layer(load(spark, data_dir, "sentence_spans").select(*STORED), sentence_spans(new_text).select(*STORED), new_docs),
-    }
-    for name, df in merged.items():
-        df.write.mode("overwrite").parquet(os.path.join(out, name))
-    return spark.read.parquet(os.path.join(out, "entity_spans")).select(*STORED)
+    if not open_version(spark, out):
+        layers = {"sections": "section_spans", "entities": "entity_spans", "sentences": "sentence_spans"}
+        stored = {name: load(spark, data_dir, table).select(*STORED) for name, table in layers.items()}
+        publish(spark, out, stored | {"texts": load(spark, data_dir, "doc_texts").select("doc_id", "text")}, folders=SPAN_FOLDERS)
+    parsed = parsed_current(_fetches(spark, data_dir)).drop("xml").persist(StorageLevel.MEMORY_AND_DISK)
+    publish(spark, out, corpus_tables(parsed), bioc.usable(parsed))
+    parsed.unpersist()
+    return read_table(spark, out, "entities")
 
 
 __all__ = [
     "build_corpus", "current_fetches", "extract_document_text", "extract_entity_spans", "extract_section_spans",
     "key_list_report", "landing_lag_report", "parse_fetches", "passage_offset_check", "read_keys", "refetch_changes",
-    "stage_audit", "unfetched_keys", "upsert_corpus",
+    "stage_audit", "unfetched_keys", "upsert_corpus", "write_documents",
 ]
 
 

@@ -87,15 +87,17 @@ def _abstract() -> Column:
     return F.try_element_at(_passages_of("abstract"), F.lit(1))
 
 
+def plain_text() -> Column:
+    """The text of a parsed document: title text, one space, abstract text (``''`` when absent)."""
+    return F.concat(F.coalesce(_title()["text"], F.lit("")), F.lit(" "), F.coalesce(_abstract()["text"], F.lit("")))
+
+
 def document_text(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Title text, one space, abstract text (``''`` when absent); escapes decoded, spaces kept.
+    """The plain text of each usable document; escapes decoded, spaces kept.
 
     ``keep`` names input columns carried through next to ``doc_id``, as in the other extractors.
     """
-    return usable(parsed).select(
-        "doc_id", *keep,
-        F.concat(F.coalesce(_title()["text"], F.lit("")), F.lit(" "), F.coalesce(_abstract()["text"], F.lit(""))).alias("text"),
-    )
+    return usable(parsed).select("doc_id", *keep, plain_text().alias("text"))
 
 
 def entity_annotations(parsed: DataFrame, annot_set: str = ENTITY_SET, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -15,10 +15,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing lies there; other errors are raised."""
+    reader = spark.read.option("basePath", path)
     try:
-        return spark.read.option("basePath", path).parquet(path)
+        return (reader.schema(schema) if schema else reader).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
