@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from spanscope.functions.properties import property_value
 from spanscope.plans.common import entities
 from spanscope.plans.ingest import parsed_current
 from spanscope.sources import bioc, caret
-from spanscope.tables import load
+from spanscope.tables import load, work_dir
 
 #: What makes a mention the same in two annotation sources.
 MENTION = ["doc_id", "annot_type", "start_offset", "end_offset", "identifier"]
@@ -69,7 +68,9 @@ def evaluate_annotation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = caret.latest_files(load(spark, data_dir, "caret_files").where("layer = 'pubtator'"))
     files = caret.drop_aborted(files)
-    parsed = parsed_current(load(spark, data_dir, "bioc_fetches")).drop("xml").persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{work_dir(spark, 'evaluation')}/parsed"
+    parsed_current(load(spark, data_dir, "bioc_fetches")).drop("xml").write.parquet(path)
+    parsed = spark.read.parquet(path)
     accepted, _ = caret.import_caret(files.join(bioc.usable(parsed), "doc_id", "left_semi"))
     expected = bioc.entity_annotations(parsed).join(files, "doc_id", "left_semi")
     rows = agreement(accepted, expected)

@@ -26,10 +26,11 @@ def start_caret_import(files: DataFrame, out_dir: str, checkpoint: str) -> Strea
 
     def write(batch, epoch_id, epoch):
         versions = batch.dropDuplicates(["file_path", "modified_at"]).persist()
-        write_epoch(versions.select("file_path", "modified_at"), out_dir, "versions", epoch)
         lines = caret.parse_lines(caret.split_lines(caret.drop_aborted(versions.select("file_path", "modified_at", "doc_id", "payload"))))
         write_epoch(lines.where(F.col("reason").isNull()).select("file_path", "modified_at", *STORED), out_dir, "rows", epoch)
         write_epoch(lines.where(F.col("reason").isNotNull()).select("file_path", "modified_at", "doc_id", "line_no", "line", "reason"), out_dir, "rejects", epoch)
+        # Last, so that nobody sees a version before its rows.
+        write_epoch(versions.select("file_path", "modified_at"), out_dir, "versions", epoch)
         versions.unpersist()
 
     return (

@@ -33,13 +33,14 @@ def start_fetch_ingest(fetches: DataFrame, out_dir: str, checkpoint: str) -> Str
     def write(batch, epoch_id, epoch):
         rows = successful(batch).dropDuplicates(["fetch_id"])
         parsed = bioc.parse_bioc(rows).persist()
-        write_epoch(parsed.select("doc_id", "fetch_id", "fetched_at", "parse_ok"), out_dir, "versions", epoch)
         keyed = parsed.select("doc_id", "fetch_id", "_doc", "parse_ok", "reason", "xml", "fetched_at")
         fid = ("fetch_id",)
         write_epoch(bioc.document_text(keyed, keep=fid), out_dir, "texts", epoch)
         write_epoch(bioc.section_annotations(keyed, keep=fid), out_dir, "sections", epoch)
         write_epoch(bioc.entity_annotations(keyed, keep=fid), out_dir, "entities", epoch)
         write_epoch(parsed.where(~F.col("parse_ok")).select("fetch_id", "doc_id", "fetched_at", "xml", "reason"), out_dir, "quarantine", epoch)
+        # Last, so that nobody sees a version before its rows.
+        write_epoch(parsed.select("doc_id", "fetch_id", "fetched_at", "parse_ok"), out_dir, "versions", epoch)
         parsed.unpersist()
 
     return (
