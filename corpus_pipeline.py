@@ -18,31 +18,46 @@ from spanscope.llm.toxicity import score_toxicity
 from spanscope.tables import load, work_dir
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """Id and text of each document, and all other columns in ``rest``, where no result can replace them."""
+    rest = [F.col(f"`{name}`") for name in docs.columns if name not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*rest or [F.lit(0)]).alias("rest"))
+
+
+def restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows that were set aside."""
+    return rows.select(*(F.col(name if name in ("doc_id", "text") else f"rest.`{name}`").alias(name) for name in docs.columns))
+
+
+def with_length(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` counted again, if they have it."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str, threshold: float = 0.3) -> DataFrame:
     """Documents whose toxicity score stays below ``threshold``."""
-    scored = score_toxicity(docs, load(spark, sf_dir, "labels"))
-    return scored.where(F.col("score") < threshold).select(*docs.columns)
+    scored = score_toxicity(set_aside(docs), load(spark, sf_dir, "labels"))
+    return restored(scored.where(F.col("score") < threshold), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near duplicates, the one with the smallest id; rows without an id stay."""
     classes = similar_texts(docs, work_dir(spark, "similar-texts"))
     first = classes.where("doc_id = class_id").select("doc_id").distinct()
-    one_each = docs.join(first, "doc_id").withColumn("text_hash", F.xxhash64("text"))
-    one_each = one_each.dropDuplicates(["doc_id", "text_hash"]).select(*docs.columns)
-    return one_each.unionByName(docs.where("doc_id is null"))
+    one_each = set_aside(docs).join(first, "doc_id").withColumn("text_hash", F.xxhash64("text"))
+    return restored(one_each.dropDuplicates(["doc_id", "text_hash"]), docs).unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one holds."""
-    kept = remove_repeats(docs, work_dir(spark, "repeats"), whole_characters=True)
+    kept = remove_repeats(set_aside(docs), work_dir(spark, "repeats"), whole_characters=True)
     text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
-    return kept.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return with_length(restored(kept.withColumn("text", text), docs))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with secrets replaced by a mark."""
-    return redact(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return with_length(redact(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
