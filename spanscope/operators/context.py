@@ -45,12 +45,8 @@ def markup_concordance(hits: DataFrame, texts: DataFrame, markup: DataFrame, wid
     is XML-escaped.  Hits without markup keep the plain escaped window; without
     document text, ``text`` and ``markup`` are null.
 
-    Markup spans meet hits through the hit's document and the bins of its window,
-    are collected per hit (bounded by the window) and spliced with higher-order
-    functions, so no Python runs on the executors.
+    Only the window of a hit's text is carried on, never the whole text.
     """
-    from spanscope.operators.spans import BIN_WIDTH
-
     key = [c for c in IDENTITY if c in hits.columns]
     t = texts.select(F.col("doc_id").alias("_t_doc"), F.col("text").alias("_t_text"))
     h = hits.join(t, hits["doc_id"] == t["_t_doc"], "left").drop("_t_doc")
@@ -58,6 +54,39 @@ def markup_concordance(hits: DataFrame, texts: DataFrame, markup: DataFrame, wid
     h = h.withColumn("_w_lo", F.greatest(F.col("start_offset") - F.lit(width), F.lit(0)).cast("bigint"))
     h = h.withColumn("_w_hi", F.least(n, F.col("end_offset") + F.lit(width)).cast("bigint"))
     h = h.withColumn("text", covered_text("_t_text", "start_offset", "end_offset"))
+    h = h.withColumn("_w_text", covered_text("_t_text", "_w_lo", "_w_hi")).drop("_t_text")
+    return mark_windows(h, markup, key).drop("_w_text", "_w_lo", "_w_hi")
+
+
+def section_concordance(hits: DataFrame, sections: DataFrame, texts: DataFrame, markup: DataFrame) -> DataFrame:
+    """Each hit's whole section with the ``markup`` spans written inline as tags.
+
+    One row for each hit and each distinct section that contains it, with the section's type as
+    ``section``; ``markup`` has that type as its outermost tag.  Tags, escapes and missing
+    texts are treated as in ``markup_concordance``.  ``hits`` must be distinct by span identity.
+    """
+    key = [*(c for c in IDENTITY if c in hits.columns), "section", "_w_lo", "_w_hi"]
+    s = sections.select(
+        F.col("doc_id").alias("_s_doc"), F.col("annot_type").alias("section"), F.col("start_offset").alias("_s_lo"), F.col("end_offset").alias("_s_hi")
+    ).distinct()
+    inside = (F.col("_s_lo") <= hits["start_offset"]) & (hits["end_offset"] <= F.col("_s_hi"))
+    t = texts.select(F.col("doc_id").alias("_t_doc"), F.col("text").alias("_t_text"))
+    h = hits.join(s, (hits["doc_id"] == s["_s_doc"]) & inside).join(t, F.col("_s_doc") == t["_t_doc"], "left")
+    h = h.withColumn("_w_lo", F.greatest("_s_lo", F.lit(0)).cast("bigint"))
+    h = h.withColumn("_w_hi", F.coalesce(F.least("_s_hi", F.length("_t_text").cast("bigint")), "_s_hi"))
+    h = h.withColumn("_w_text", covered_text("_t_text", "_w_lo", "_w_hi")).drop("_t_text", "_t_doc", "_s_doc", "_s_lo", "_s_hi")
+    tagged = F.concat(F.lit("<"), F.col("section"), F.lit(">"), F.col("markup"), F.lit("</"), F.col("section"), F.lit(">"))
+    return mark_windows(h, markup, key).withColumn("markup", tagged).drop("_w_text", "_w_lo", "_w_hi")
+
+
+def mark_windows(h: DataFrame, markup: DataFrame, key: list[str]) -> DataFrame:
+    """Add ``markup``: the text ``_w_text`` of the window from ``_w_lo`` to ``_w_hi`` with markup spans as tags.
+
+    ``key`` tells windows apart.  Markup spans meet windows through the document and the
+    bins of the window, are collected per window (bounded by it) and spliced with
+    higher-order functions, so no Python runs on the executors.
+    """
+    from spanscope.operators.spans import BIN_WIDTH
 
     m = (
         markup.where(F.col("start_offset") <= F.col("end_offset"))
@@ -68,7 +97,8 @@ def markup_concordance(hits: DataFrame, texts: DataFrame, markup: DataFrame, wid
         .dropDuplicates()
         .withColumn("_m_bin", F.floor(F.col("_m_s") / F.lit(BIN_WIDTH)))
     )
-    win = h.where(F.col("_t_text").isNotNull() & (F.col("_w_lo") <= F.col("_w_hi"))).select(*key, "_w_lo", "_w_hi")
+    win = h.where(F.col("_w_text").isNotNull() & (F.col("_w_lo") <= F.col("_w_hi")))
+    win = win.select(*dict.fromkeys([*key, "_w_lo", "_w_hi"]))
     win = win.withColumn(
         "_w_bin", F.explode(F.sequence(F.floor(F.col("_w_lo") / F.lit(BIN_WIDTH)), F.floor(F.col("_w_hi") / F.lit(BIN_WIDTH))))
     )
@@ -114,15 +144,16 @@ def markup_concordance(hits: DataFrame, texts: DataFrame, markup: DataFrame, wid
         lambda k: event(k["e"], 0, -k["s"], F.concat(F.lit("</"), k["t"], F.lit(">"))),
     )
     h = h.withColumn("_events", F.array_sort(F.concat(closes, opens)))
-    text, lo, hi = F.col("_t_text"), F.col("_w_lo"), F.col("_w_hi")
+    lo, hi = F.col("_w_lo"), F.col("_w_hi")
+    part = lambda start, stop: xml_escape(covered_text("_w_text", start - lo, stop - lo))
     spliced = F.aggregate(
         F.col("_events"),
         F.struct(lo.alias("cur"), F.lit("").alias("out")),
         lambda acc, ev: F.struct(
             ev["pos"].alias("cur"),
-            F.concat(acc["out"], xml_escape(covered_text(text, acc["cur"], ev["pos"])), ev["tag"]).alias("out"),
+            F.concat(acc["out"], part(acc["cur"], ev["pos"]), ev["tag"]).alias("out"),
         ),
-        lambda acc: F.concat(acc["out"], xml_escape(covered_text(text, acc["cur"], hi))),
+        lambda acc: F.concat(acc["out"], part(acc["cur"], hi)),
     )
-    h = h.withColumn("markup", F.when(text.isNotNull(), spliced))
-    return h.drop("_t_text", "_w_lo", "_w_hi", "_tags", "_kept", "_events")
+    h = h.withColumn("markup", F.when(F.col("_w_text").isNotNull(), spliced))
+    return h.drop("_tags", "_kept", "_events")

@@ -34,16 +34,33 @@ def nearby_in_context(
     )
 
 
+def cooccurrence_hits(spark: SparkSession, data_dir: str, type: str, ids: Iterable[str] | None) -> DataFrame:
+    """Distinct mentions of ``type`` in sentences that mention an anchor."""
+    ents = entities(spark, data_dir)
+    anchors = spans.filter_property_in(ents, "identifier", anchor_ids(ents, ids))
+    anchor_sents = spans.contains(sentences(spark, data_dir), anchors, copies=False)
+    return spans.contained_in(spans.filter_type(ents, type), anchor_sents).dropDuplicates(IDENTITY)
+
+
+def markup_concordance_sections(
+    spark: SparkSession, data_dir: str, type: str = "cellline", ids: Iterable[str] | None = None, markup_type: str = "gene"
+) -> DataFrame:
+    """Each distinct sentence co-occurrence hit with its whole title or abstract, in which genes are tagged."""
+    hits, genes = cooccurrence_hits(spark, data_dir, type, ids), spans.filter_type(entities(spark, data_dir), markup_type)
+    parts = spans.filter_type(sections(spark, data_dir), "title", "abstract")
+    marked = context.section_concordance(hits, parts, texts(spark, data_dir), genes)
+    return marked.select(
+        "doc_id", "annot_id", "start_offset", "end_offset", property_value("other", "identifier").alias("identifier"), "section", "markup"
+    )
+
+
 def cooccurrence_evidence(
     spark: SparkSession, data_dir: str, width: int = 60, type: str = "cellline",
     ids: Iterable[str] | None = None, markup_type: str = "gene",
 ) -> DataFrame:
     """Each distinct sentence co-occurrence hit with its text and a window with genes tagged."""
-    ents = entities(spark, data_dir)
-    anchors = spans.filter_property_in(ents, "identifier", anchor_ids(ents, ids))
-    anchor_sents = spans.contains(sentences(spark, data_dir), anchors, copies=False)
-    hits = spans.contained_in(spans.filter_type(ents, type), anchor_sents).dropDuplicates(IDENTITY)
-    marked = context.markup_concordance(hits, texts(spark, data_dir), spans.filter_type(ents, markup_type), width)
+    hits, genes = cooccurrence_hits(spark, data_dir, type, ids), spans.filter_type(entities(spark, data_dir), markup_type)
+    marked = context.markup_concordance(hits, texts(spark, data_dir), genes, width)
     return marked.select(
         "doc_id", "annot_id", "start_offset", "end_offset", property_value("other", "identifier").alias("identifier"),
         "text", "markup",

@@ -50,3 +50,20 @@ def test_hydrate_keeps_rows_without_text(spark):
     a = spans_df(spark, [("1", "p", "gene", 0, 5, 0, None), ("1", "p", "gene", 0, 5, 0, None), ("3", "p", "gene", 0, 5, 0, None)])
     rows = context.hydrate(a, texts(spark, [("1", TEXT_1)])).collect()
     assert sorted((r["doc_id"], r["text"]) for r in rows) == [("1", "BRCA1"), ("1", "BRCA1"), ("3", None)]
+
+
+def test_sections_with_markup(spark):
+    # "😀" is one character.
+    text = "😀 BRCA1 title. HeLa & BRCA2 end"
+    sections = [
+        ("1", "s", "title", 0, 14, 2, None), ("1", "s", "title", 0, 14, 2, None), ("1", "s", "abstract", 15, 99, 3, None),
+        ("2", "s", "title", 0, 9, 2, None),
+    ]
+    genes = [("1", "p", "gene", 2, 7, 0, None), ("1", "p", "gene", 22, 27, 1, None), ("1", "p", "gene", 10, 20, 2, None)]
+    hits = [("1", "p", "cellline", 15, 19, 8, None), ("1", "p", "cellline", 8, 13, 7, None), ("1", "p", "cellline", 12, 17, 6, None), ("2", "p", "cellline", 0, 2, 5, None)]
+    out = context.section_concordance(spans_df(spark, hits), spans_df(spark, sections), texts(spark, [("1", text)]), spans_df(spark, genes))
+    assert sorted((r["annot_id"], r["section"], r["markup"]) for r in out.collect()) == [
+        (5, "title", None),
+        (7, "title", "<title>😀 <gene>BRCA1</gene> title.</title>"),
+        (8, "abstract", "<abstract>HeLa &amp; <gene>BRCA2</gene> end</abstract>"),
+    ]
