@@ -44,6 +44,16 @@ def _prefixed(df: DataFrame, prefix: str, cols: Iterable[str]) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in cols])
 
 
+def misfit(length: Column) -> Column:
+    """Why a span does not fit its document's text of ``length`` code points; null if it fits."""
+    return (
+        F.when(length.isNull(), "no_text")
+        .when(F.col("start_offset") < 0, "negative_start")
+        .when(F.col("end_offset") < F.col("start_offset"), "inverted")
+        .when(F.col("end_offset") > length, "past_end")
+    )
+
+
 # ---------------------------------------------------------------- filters
 
 

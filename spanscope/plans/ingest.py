@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanscope.functions.properties import property_value
@@ -13,7 +13,7 @@ from spanscope.operators.sentences import sentence_spans
 from spanscope.schema import STAGES, STORED
 from spanscope.sources import bioc, keys as keysrc
 from spanscope.sources.fetches import current_fetches as pick_current
-from spanscope.sources.fetches import latest_attempt
+from spanscope.sources.fetches import latest_attempt, successful
 from spanscope.sources.store import SPAN_FOLDERS
 from spanscope.sources.versions import open_version, publish, read_table
 from spanscope.sources.versions import write_documents as store_documents
@@ -44,6 +44,27 @@ def current_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick_current(_fetches(spark, data_dir)).select("doc_id", "fetch_id", "fetched_at", F.col("n_fetches").cast("bigint"))
 
 
+def document_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that a document has had, from when to when it was the current one, and its text.
+
+    A fetch becomes the version when it lands, if none with a later fetch time landed before
+    or with it.  ``valid_to`` is null for the version that still holds, and ``text`` if the
+    payload is rejected.
+    """
+    rows = successful(_fetches(spark, data_dir)).withColumn("version", F.struct("fetched_at", "fetch_id"))
+    landed = rows.groupBy("doc_id", "landed_at").agg(F.max("version").alias("version"))
+    by_landing = Window.partitionBy("doc_id").orderBy("landed_at")
+    before = F.max("version").over(by_landing.rowsBetween(Window.unboundedPreceding, -1))
+    taken = landed.withColumn("before", before).where("before is null or version > before")
+    periods = taken.select(
+        "doc_id", F.col("version.fetch_id").alias("fetch_id"), F.col("landed_at").alias("valid_from"),
+        F.lead("landed_at").over(by_landing).alias("valid_to"),
+    )
+    payloads = rows.select("fetch_id", "doc_id", "http_status", "xml").dropDuplicates(["fetch_id"])
+    parsed = bioc.parse_bioc(payloads.join(periods, ["doc_id", "fetch_id"]))
+    return parsed.select("doc_id", "fetch_id", "valid_from", "valid_to", F.when(F.col("parse_ok"), bioc.plain_text()).alias("text"))
+
+
 def parsed_current(fetches: DataFrame) -> DataFrame:
     """The current fetch of each document, parsed once; rejected ones carry their reason."""
     cur = pick_current(fetches, keep_xml=True).withColumn("http_status", F.lit(200))
@@ -251,7 +272,7 @@ def upsert_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 __all__ = [
-    "build_corpus", "current_fetches", "extract_document_text", "extract_entity_spans", "extract_section_spans",
+    "build_corpus", "current_fetches", "document_history", "extract_document_text", "extract_entity_spans", "extract_section_spans",
     "key_list_report", "landing_lag_report", "parse_fetches", "passage_offset_check", "read_keys", "refetch_changes",
     "stage_audit", "unfetched_keys", "upsert_corpus", "write_documents",
 ]

@@ -86,18 +86,21 @@ def _sentence_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def term_embeddings(spark: SparkSession, data_dir: str, size: int = 32, min_count: int = 1, seed: int = 7) -> DataFrame:
+def term_embeddings(
+    spark: SparkSession, data_dir: str, size: int = 32, min_count: int = 1, seed: int = 7, passes: int = 3
+) -> DataFrame:
     """Word2Vec vectors of words and entity surface forms learned from the corpus sentences.
 
     A sentence contributes its lower-cased words and, as single tokens prefixed
-    ``ent:``, the surface forms of the mentions inside it.  Output:
+    ``ent:``, the surface forms of the mentions inside it.  The vocabulary is held in
+    memory; raise ``min_count`` for a corpus with very many rare words.  Output:
     ``term, kind ('word' or 'entity'), vector``.
     """
     tokens = _sentence_tokens(spark, data_dir)
-    # Parts train side by side and are averaged after each pass, so more parts take more passes.
+    # Parts train side by side and are averaged after each of the passes, whose number is fixed.
     parts = 1 + tokens.count() // 200_000
     word2vec = Word2Vec(vectorSize=size, minCount=min_count, inputCol="tokens", outputCol="v", seed=seed)
-    model = word2vec.setNumPartitions(parts).setMaxIter(parts).fit(tokens)
+    model = word2vec.setNumPartitions(parts).setMaxIter(passes).fit(tokens)
     vecs = model.getVectors()
     is_ent = F.col("word").startswith("ent:")
     return vecs.select(

@@ -88,13 +88,7 @@ def span_bounds_check(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = layers.select(*IDENTITY).dropDuplicates()
     t = texts(spark, data_dir).select("doc_id", char_count("text").alias("_len"))
     j = rows.join(t, "doc_id", "left")
-    problem = (
-        F.when(F.col("_len").isNull(), "no_text")
-        .when(F.col("start_offset") < 0, "negative_start")
-        .when(F.col("end_offset") < F.col("start_offset"), "inverted")
-        .when(F.col("end_offset") > F.col("_len"), "past_end")
-    )
-    return j.withColumn("problem", problem).where(F.col("problem").isNotNull()).select(*IDENTITY, "problem")
+    return j.withColumn("problem", spans.misfit(F.col("_len"))).where(F.col("problem").isNotNull()).select(*IDENTITY, "problem")
 
 
 def sentence_search(spark: SparkSession, data_dir: str, ids: Iterable[str] | None = None) -> DataFrame:
