@@ -202,6 +202,8 @@ def remove_repeats(
     Columns called ``removed`` or ``kept`` are replaced.  Results of the steps are written to
     ``work``, a new folder that all executors share.
     """
+    if length < GRAM:
+        raise ValueError(f"the length must be at least {GRAM}")
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
     own_id = F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63)))
@@ -236,8 +238,9 @@ def remove_repeats(
     stretches = map_values(values, ["id", "mark"], "value", outputs, start_stretches)
     stretches = stretches.select("id", "mark", F.inline(F.arrays_zip("anchor", "content", "start", "stop", "known")))
     # Known copies need no company, so they are spread; the others meet at their anchor.  The place and the
-    # size share one number, for shorter rows.
-    place = F.col("start") * 256 + F.col("stop") - F.col("start") - length
+    # size share one number, for shorter rows; a stretch is less than twice as long as a string.
+    room = max(256, length)
+    place = F.col("start") * room + F.col("stop") - F.col("start") - length
     spread = F.when(F.col("known"), F.pmod(F.xxhash64("id", "start"), F.lit(1 << 20)) + 1).otherwise(0).cast("int")
     stretches = stretches.select("anchor", spread.alias("spread"), "content", "id", place.alias("place"), "mark")
     stretches = stretches.repartition("anchor", "spread")
@@ -248,7 +251,7 @@ def remove_repeats(
         stretches.withColumn("copied", (F.col("spread") > 0) | (F.first(place).over(same) != place))
         .withColumn("differs", F.min("content").over(near) != F.max("content").over(near))
         .where("copied or differs")
-        .select("id", "mark", F.expr("place div 256").alias("start"), F.expr(f"place div 256 + place % 256 + {length}").alias("stop"), "anchor", "copied")
+        .select("id", "mark", F.expr(f"place div {room}").alias("start"), F.expr(f"place div {room} + place % {room} + {length}").alias("stop"), "anchor", "copied")
     )
     marked.write.parquet(f"{work}/marked")
     marked = spark.read.parquet(f"{work}/marked")

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 from spanscope.llm import repeats
 from spanscope.llm.repeats import remove_repeats, suffix_array
@@ -42,6 +43,19 @@ def test_repeats_equal_brute_force(spark, documents, work):
     assert [bytes(row.kept) for row in rows] == brute_force(texts, 100)
 
 
+@pytest.mark.parametrize("length", [24, 257, 500])
+def test_repeats_of_other_lengths(spark, documents, work, length):
+    passage = words(300, 2)
+    texts = [passage, words(20, 4) + passage[:900] + words(20, 5), "é" + passage[200 : 199 + length], passage[300 : 300 + length] + "é", "ab" * 600]
+    rows = sorted(remove_repeats(documents(texts), work, length).collect())
+    assert [bytes(row.kept) for row in rows] == brute_force(texts, length)
+
+
+def test_too_short_a_length(spark, documents, work):
+    with pytest.raises(ValueError):
+        remove_repeats(documents([]), work, 23)
+
+
 def test_many_stretches_of_one_anchor(spark, documents, work, monkeypatch):
     # A common line too short to be a repeat by itself; some of its surroundings are repeated as well.
     line, common = words(12, 9)[:60], words(20, 10)[:70]
