@@ -1,7 +1,8 @@
 """Toxicity scores from weak supervision.
 
 Many weak voters look at a document: words of a lexicon of insults, word stems that are far
-more frequent in toxic than in other labelled documents, and patterns.  A generative label
+more frequent in toxic than in other labelled documents, patterns, and the labels of the training
+documents themselves, as one more voter that may be wrong.  A generative label
 model treats the true class as unseen.  By expectation maximisation it estimates how often
 each voter speaks in either class; voters that agree more than the classes explain share
 their weight.  Its posterior class probabilities then train a linear classifier over all
