@@ -21,14 +21,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def byte_values() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for: printable bytes stand for
+    themselves, characters from U+0100 on for the others."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in set(printable)]
+    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+
+
 def read_json_ranks(path: str) -> tuple[dict[bytes, int], list[str]]:
     """Token bytes with the rank of their merge, and the special strings, of a byte-level ``.json`` file."""
     with open(path, encoding="utf-8") as file:
         stored = json.load(file)
-    # Byte-level files write printable bytes as themselves and the others as characters from U+0100 on.
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in set(printable)]
-    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+    byte_of = byte_values()
     ranks = {bytes([byte]): byte for byte in range(256)}
     for rank, merge in enumerate(stored["model"]["merges"], start=256):
         merged = "".join(merge.split(" ") if isinstance(merge, str) else merge)

@@ -11,16 +11,20 @@ share sequences without gaps when the larger ones go first.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import batched, chain
+from itertools import batched
 
 import numpy as np
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spanscope.llm.bpe import tokenizer_path
+from spanscope.llm.bpe import byte_values, tokenizer_path
 from spanscope.llm.texts import map_values
 from spanscope.tables import load, work_dir
 
@@ -28,52 +32,52 @@ from spanscope.tables import load, work_dir
 class WordTokenizer:
     """Ids of whole texts by a vocabulary whose tokens never cross white space.
 
-    The tokenizers library encodes each word once; then its ids are remembered.  Words of
-    letters are encoded many at a time, and the tokens that end a word tell them apart.
+    Each word is encoded once; then its ids are remembered.  Short words of European letters,
+    digits and signs are split here by the pattern of the vocabulary and merged by tiktoken,
+    many at a time, in which a space stands for the end of a word: as every token of a trained
+    vocabulary encodes to itself, merging by rank gives the ids of the tokenizers library in a
+    fifth of its time.  That library encodes all other words.
     """
 
     #: Words kept at once.
     LIMIT = 1_200_000
-    #: Marks that are always tokens apart from the letters before them.
-    MARKS = ".,;:!?#$%&*|"
+    #: Printable characters whose classes and lower case every version of Unicode agrees on. Longer
+    #: words are left to the library, whose time doesn't grow with the square of their length.
+    PLAIN = re.compile("[!-~\u00a1-\u00ac\u00ae-\u024f]{1,200}")
 
     def __init__(self, json_path: str, word_end: str = "</w>"):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(json_path)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[number for token, number in vocabulary.items() if token.endswith(word_end)]] = True
+        with open(json_path, encoding="utf-8") as file:
+            settings = json.load(file)
+        pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.pieces = regex.compile(pattern + r"|\n").findall
+        self.special = [token["content"] for token in settings["added_tokens"]]
+        byte_of, ranks = byte_values(), {}
+        for token, number in settings["model"]["vocab"].items():
+            inner = token.removesuffix(word_end)
+            ranks[bytes(map(byte_of.__getitem__, inner)) + b" " * (inner != token)] = number
+        self.merge = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.line_end = ranks[b"\n "]
         self.known: dict[str, bytes] = {}
 
-    def _separately(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in found]
-
-    def _together(self, words: list[str]) -> list[bytes]:
-        """The ids of words that consist of letters."""
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
-        stops = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
-        if len(stops) != len(words):  # a letter whose lower case is more than a letter
-            return self._separately(words)
-        raw = ids.tobytes()
-        return [raw[start:stop] for start, stop in zip([0, *stops], stops)]
-
     def _learn(self, words: set[str]) -> None:
-        known, parts = self.known, {}
-        for word in words:
-            letters = word.rstrip(self.MARKS)
-            if letters.isalpha() and letters.lower().isalpha():
-                parts[word] = letters.lower() if letters.isascii() else letters, word[len(letters) :]
-        plain = list({letters for letters, _ in parts.values() if letters not in known})
-        if plain:
-            known.update(zip(plain, self._together(plain)))
-        others = {marks for _, marks in parts.values()} | {word for word in words if word not in parts}
-        others = [word for word in others if word not in known]
-        if others:
-            known.update(zip(others, self._separately(others)))
-        for word, (letters, marks) in parts.items():
-            known[word] = known[letters] + known[marks]
+        plain = list(filter(self.PLAIN.fullmatch, words))
+        lines = "\n".join(plain)
+        if any(token in lines for token in self.special):
+            plain = [word for word in plain if not any(token in word for token in self.special)]
+            lines = "\n".join(plain)
+        # Each word is a line, and no word holds a line end.
+        pieces = self.pieces(lines.lower() + "\n")
+        ids = np.array(self.merge.encode_ordinary(" ".join(pieces) + " "), "<u4")
+        stops = (4 * np.flatnonzero(ids == self.line_end)).tolist()
+        raw = ids.tobytes()
+        starts = [0, *(stop + 4 for stop in stops)]
+        self.known.update(zip(plain, [raw[start:stop] for start, stop in zip(starts, stops)]))
+        others = list(words.difference(self.known))
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update(zip(others, [array("I", encoding.ids).tobytes() for encoding in found]))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -81,8 +85,8 @@ class WordTokenizer:
         # Few texts at a time, as their words take far more memory than the texts.
         for some in batched(texts, 100):
             split = [text.replace("\n", " ").split(" ") for text in some]
-            words = set(chain.from_iterable(split))
-            missing = {word for word in words if word not in known}
+            words = set().union(*split)
+            missing = words.difference(known)
             if missing:
                 if len(known) + len(missing) > self.LIMIT:
                     known.clear()

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from spanscope.llm.bpe import SPLIT_PATTERN, read_json_ranks, read_ranks, tokenizer_path
 from spanscope.llm.encoding import Encoder, decode, encode
-from spanscope.llm.packing import cut, pack
+from spanscope.llm.packing import WordTokenizer, cut, pack
 from spanscope.llm.token_counts import Transducer, compose, count_tokens, state_map, total
 
 TEXTS = [None, "", " ", "It's 42 o'clock.\n\n  Then 'llama' <|endoftext|> went.", "a" * 3000, "né 漢字 😀\t\x1c", "İ! x"]
@@ -85,6 +85,18 @@ def test_cut_uses_fractions_of_the_capacity():
         assert all(slot & (slot - 1) == 0 and slot // 2 < length <= slot for length, slot in pieces)
 
 
+def test_word_ids_are_those_of_the_library(monkeypatch):
+    """Special strings, long words, signs between letters and letters that change their length in lower case."""
+    monkeypatch.setattr(WordTokenizer, "LIMIT", 500)
+    path = tokenizer_path("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    texts = [text or "" for text in TEXTS] + odd_texts(2000) + ["I'LL x<|endoftext|>y", "\u0149 \u00b5a\u00adb\u00a0c", "xy" * 40000]
+    texts += [token.removesuffix("</w>") for token in library.get_vocab()]
+    found = WordTokenizer(path).encode(texts)
+    wanted = library.encode_batch(texts, add_special_tokens=False)
+    assert all(ids == array("I", encoding.ids).tobytes() for ids, encoding in zip(found, wanted, strict=True))
+
+
 def test_packing_places_each_token_once(spark, documents, work):
     path = tokenizer_path("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
