@@ -1,6 +1,6 @@
-"""Iterative graph jobs over edge tables: connected components and PageRank.
+"""Graph jobs over edge tables: connected components, PageRank and paths of two steps.
 
-Each round is a join and an aggregation; lineage is cut with a table or a reliable
+Each round of an iterative job is a join and an aggregation; lineage is cut with a table or a reliable
 ``checkpoint()`` in the shared checkpoint directory, so a lost executor
 recomputes at most a few rounds and the plan does not grow with the round count.
 """
@@ -99,3 +99,17 @@ def pagerank(
         ranks = new
         if delta < tol:
             return ranks
+
+
+def two_step_pairs(left: DataFrame, right: DataFrame, middle: str, slice_rows: int = 1000) -> DataFrame:
+    """Every pair of a left and a right value that share values of ``middle``, and their number ``n_links``.
+
+    Both tables hold distinct links between ``middle`` and one other column.  A middle value
+    with many left values is dealt out in slices of about ``slice_rows``, each with a copy of its
+    right values, so a value that is linked to nearly everything is the work of many tasks.
+    """
+    (one,), (other,) = ([column for column in table.columns if column != middle] for table in (left, right))
+    slices = left.groupBy(middle).agg(F.ceil(F.count("*") / slice_rows).cast("int").alias("slices"))
+    sliced = left.join(slices, middle).withColumn("slice", F.pmod(F.xxhash64(one), F.col("slices")).cast("int")).drop("slices")
+    copies = right.join(slices, middle).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices")
+    return sliced.join(copies, [middle, "slice"]).groupBy(one, other).agg(F.count("*").alias("n_links"))

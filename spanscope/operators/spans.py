@@ -7,9 +7,12 @@ once, so exact copies in the left input survive as copies.
 Interval joins are equi-joins on ``(doc_id, bin)`` plus a range test.  A span of
 the probing side falls in exactly one bin (that of its start, or of its end for
 distance joins); the other side is replicated into every bin it can reach.  A
-span whose end lies before its start is malformed: it matches nothing here and
-is reported by the bounds check.  A long document therefore splits into many join keys instead of one, and the
+long document therefore splits into many join keys instead of one, and the
 per-key work stays bounded however the rows are spread over documents.
+
+A span whose end lies before its start is malformed and reported by the bounds
+check.  It contains nothing and nothing contains it; distance joins compare one
+end of each span, so there it matches like any other.
 """
 
 from __future__ import annotations
@@ -147,7 +150,7 @@ def before(left: DataFrame, right: DataFrame, distance: int | None = None) -> Da
         return (gap >= 0) & (gap < d)
 
     return _semi(
-        _wellformed(left), _wellformed(right), _bin(F.col("end_offset")),
+        left, right, _bin(F.col("end_offset")),
         lambda r: _bins(r["r_start_offset"] - F.lit(d - 1), r["r_start_offset"]), cond,
     )
 
@@ -165,7 +168,7 @@ def after(left: DataFrame, right: DataFrame, distance: int | None = None) -> Dat
         return (gap >= 0) & (gap < d)
 
     return _semi(
-        _wellformed(left), _wellformed(right), _bin(F.col("start_offset")),
+        left, right, _bin(F.col("start_offset")),
         lambda r: _bins(r["r_end_offset"], r["r_end_offset"] + F.lit(d - 1)), cond,
     )
 

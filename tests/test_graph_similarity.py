@@ -1,10 +1,11 @@
 """Components, PageRank and set similarity against direct computation on small inputs."""
 
 import itertools
+import math
 import random
 
 from spanscope.operators.graph import connected_components, pagerank
-from spanscope.operators.similarity import similar_sets
+from spanscope.operators.similarity import similar_profiles, similar_sets
 
 
 def test_components(spark):
@@ -58,3 +59,21 @@ def test_components_of_long_paths_and_hubs(spark):
 
 def test_components_of_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
+def test_similar_profiles_exact(spark):
+    """Element 0 is in every profile, and some profiles are multiples of others."""
+    rnd = random.Random(8)
+    profiles = {f"k{i}": {0: rnd.randint(1, 9)} | {rnd.randrange(1, 12): rnd.randint(1, 9) for _ in range(rnd.randint(0, 5))} for i in range(40)}
+    profiles["k40"] = {x: 3 * w for x, w in profiles["k3"].items()}
+    df = spark.createDataFrame([(k, x, w) for k, xs in profiles.items() for x, w in xs.items()], "k string, x long, w long")
+    got = {(r["key_a"], r["key_b"]): (r["shared"], r["similarity"]) for r in similar_profiles(df, "k", "x", "w", 0.7).collect()}
+    length = lambda a: math.sqrt(sum(w * w for w in profiles[a].values()))
+    want = {}
+    for a, b in itertools.combinations(sorted(profiles), 2):
+        common = profiles[a].keys() & profiles[b].keys()
+        cosine = sum(profiles[a][x] * profiles[b][x] for x in common) / length(a) / length(b)
+        if cosine >= 0.7:
+            want[a, b] = len(common), cosine
+    assert got.keys() == want.keys()
+    assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-12 for k in want)

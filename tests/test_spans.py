@@ -9,9 +9,9 @@ from spanscope.operators import spans
 from spanscope.schema import STORED_SCHEMA
 
 
-def rows_strategy(max_len=400):
+def rows_strategy(max_len=400, shortest=0):
     span = st.tuples(
-        st.sampled_from(["d1", "d2"]), st.integers(0, max_len), st.integers(0, 60), st.integers(0, 5),
+        st.sampled_from(["d1", "d2"]), st.integers(0, max_len), st.integers(shortest, 60), st.integers(0, 5),
     )
     return st.lists(span, min_size=0, max_size=25)
 
@@ -45,8 +45,9 @@ def test_contained_in_and_contains(spark, a, b):
 
 
 @settings(max_examples=15, deadline=None)
-@given(a=rows_strategy(), b=rows_strategy(), distance=st.integers(1, 80))
+@given(a=rows_strategy(shortest=-20), b=rows_strategy(shortest=-20), distance=st.integers(1, 80))
 def test_before_and_after(spark, a, b, distance):
+    """Spans that end before they start included."""
     left, right = to_rows(a, "x"), to_rows(b, "y")
     got = sorted(tuple(r) for r in spans.before(df(spark, left), df(spark, right), distance).collect())
     assert got == brute(left, right, lambda l, r: 0 <= r[3] - l[4] < distance)
