@@ -1,4 +1,4 @@
-"""Graph jobs over edge tables: connected components, PageRank and paths of two steps.
+"""Graph jobs over edge tables: connected components, communities, PageRank and paths of two steps.
 
 Each round of an iterative job is a join and an aggregation; lineage is cut with a table or a reliable
 ``checkpoint()`` in the shared checkpoint directory, so a lost executor
@@ -60,6 +60,62 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     return nodes.join(links, nodes["node"] == links["a"], "left").select("node", F.coalesce("b", "node").alias("component"))
 
 
+def communities(edges: DataFrame, src: str, dst: str, weight: str, settled: float = 0.01, rounds: int = 20) -> DataFrame:
+    """``(node, community)`` of an undirected weighted graph, with high modularity.
+
+    Each edge is given once, without loops.  In each round a random half of the nodes
+    look at the communities of their neighbours and move to the one that raises modularity most;
+    as the other half stays, neighbours don't swap places for ever.  Once at most a share ``settled``
+    of the nodes moved in each of two rounds, or after ``rounds``, communities become the nodes of a
+    smaller graph, until none of them merge.  A community is named after its smallest
+    node and never joins nodes without a path between them.
+    """
+    spark = edges.sparkSession
+    work = work_dir(spark, "communities")
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{work}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{work}/{name}")
+
+    links = written(_undirected(edges, src, dst, weight), "links-0")
+    total = links.agg(F.sum("w")).first()[0]
+    members = links.select(F.col("src").alias("node"), F.col("src").alias("community")).distinct()
+    level, merged = 0, bool(total)
+    while merged:
+        level += 1
+        degrees = links.groupBy("src").agg(F.sum("w").alias("k"))
+        state = written(degrees.select(F.col("src").alias("node"), "k", F.col("src").alias("community"), F.lit(False).alias("moved")), f"nodes-{level}-0")
+        nodes, quiet = state.count(), 0
+        for step in range(1, rounds + 1):
+            state = written(_moved(links, state, total, step), f"nodes-{level}-{step}")
+            quiet = quiet + 1 if state.where("moved").count() <= settled * nodes else 0
+            if quiet == 2:
+                break
+        groups = state.select(F.col("node").alias("old"), F.col("community").alias("new"))
+        merged = groups.select("new").distinct().count() < nodes
+        if merged:
+            members = written(members.join(groups, F.col("community") == F.col("old")).select("node", F.col("new").alias("community")), f"members-{level}")
+            ends = links.join(groups.toDF("src", "a"), "src").join(groups.toDF("dst", "b"), "dst")
+            links = written(ends.groupBy(F.col("a").alias("src"), F.col("b").alias("dst")).agg(F.sum("w").alias("w")), f"links-{level}")
+    names = members.groupBy("community").agg(F.min("node").alias("name"))
+    return members.join(names, "community").select("node", F.col("name").alias("community"))
+
+
+def _moved(links: DataFrame, state: DataFrame, total: float, step: int) -> DataFrame:
+    """The nodes after a random half of them moved to their best community."""
+    sizes = state.groupBy("community").agg(F.sum("k").alias("size"))
+    active = state.where(F.pmod(F.xxhash64("node", F.lit(step)), F.lit(2)) == 0).select("node", "k", F.col("community").alias("own"))
+    near = links.where("src != dst").join(state.select(F.col("node").alias("dst"), "community"), "dst")
+    near = near.select(F.col("src").alias("node"), "community", "w").unionByName(state.select("node", "community", F.lit(0.0).alias("w")))
+    near = near.groupBy("node", "community").agg(F.sum("w").alias("w")).join(active, "node").join(sizes, "community")
+    stays = F.col("community") == F.col("own")
+    gain = F.col("w") - F.col("k") * (F.col("size") - F.when(stays, F.col("k")).otherwise(0.0)) / total
+    # Rounding makes equal gains equal, and then a node stays.
+    best = near.groupBy("node").agg(F.max(F.struct(F.round(gain, 9).alias("gain"), stays.alias("stays"), "community")).alias("best"))
+    target = F.coalesce("best.community", "community")
+    return state.join(best, "node", "left").select("node", "k", target.alias("community"), (target != F.col("community")).alias("moved"))
+
+
 def pagerank(
     edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
     damping: float = 0.85, tol: float = 1e-10, block: int = 5,
