@@ -110,18 +110,20 @@ def term_embeddings(
     )
 
 
-def abstract_topics(spark: SparkSession, data_dir: str, k: int = 8, max_iter: int = 20, seed: int = 7) -> DataFrame:
+def abstract_topics(
+    spark: SparkSession, data_dir: str, k: int = 8, max_iter: int = 20, seed: int = 7, vocabulary: int = 1 << 20
+) -> DataFrame:
     """Latent Dirichlet allocation over abstract words; each document's topic mixture.
 
-    Abstracts are the text under each document's abstract span; words are
-    lower-cased runs of letters of three or more characters.  Output:
+    Abstracts are the text under each document's abstract span; words are lower-cased
+    runs of letters.  The model, which is held in memory, knows the ``vocabulary`` most frequent ones.  Output:
     ``doc_id, topic (most likely), mixture (array of k weights)``.
     """
     abstracts = sections(spark, data_dir).where(F.col("annot_type") == "abstract").select("doc_id", "start_offset", "end_offset").dropDuplicates(["doc_id"])
     j = abstracts.join(texts(spark, data_dir), "doc_id").select(
-        "doc_id", F.filter(F.regexp_extract_all(F.lower(covered_text("text", "start_offset", "end_offset")), F.lit(r"\p{L}+"), 0), lambda w: F.length(w) >= 3).alias("words")
+        "doc_id", F.regexp_extract_all(F.lower(covered_text("text", "start_offset", "end_offset")), F.lit(r"\p{L}+"), 0).alias("words")
     )
-    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=1 << 20, minDF=1.0).fit(j)
+    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, minDF=1.0).fit(j)
     bags = cv.transform(j).select("doc_id", "features").persist()
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features").fit(bags)
     mix = lda.transform(bags).select("doc_id", vector_to_array("topicDistribution").alias("mixture"))
