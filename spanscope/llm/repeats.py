@@ -4,9 +4,8 @@ Two equal passages share everything that can be computed from their bytes.  Ever
 of ``length`` bytes has an anchor: the least hash among the short grams in it.  Windows are
 sent to their anchor's hash, so equal windows meet.  Where whole stretches around an anchor
 are equal, hashes settle it.  Where stretches with one anchor differ somewhere, their texts
-are put side by side and their suffixes are sorted in two stages: directly only those
-smaller than their successors, the rest by a scan of the buckets.  Adjacent suffixes that
-share ``length`` bytes are then repeated windows.  Where the stretches of one anchor are too
+are put side by side and their suffixes are sorted, by a few bytes first and by twice as many
+each time.  Adjacent suffixes that share ``length`` bytes are then repeated windows.  Where the stretches of one anchor are too
 many for one sort, as around a common short line, they are cut into their windows, which
 are dealt by their hash: equal windows still meet.
 """
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanscope.llm.similar_texts import mix
-from spanscope.llm.texts import map_values, sorted_groups
+from spanscope.llm.texts import map_values
 from spanscope.tables import load, work_dir
 
 #: Bytes in the grams that anchors are chosen among.
@@ -32,6 +31,8 @@ GRAM = 24
 #: Bits of a key that hold a place in a text; the others hold the gram's hash.
 PLACE_BITS = 31
 BASE = 0x2545F4914F6CDD1D
+#: Bytes that one number holds, with room for the end of the text.
+WIDE = 7
 #: Bytes whose suffixes are sorted at once, unless one anchor has more.
 BLOCK = 1 << 16
 #: Bytes of stretches with one anchor from which they are cut into windows.
@@ -75,54 +76,44 @@ class Anchors:
         return grams[anchors], mix((sums[stop] - sums[first]) * self.inverses[first] + mix(shape)), first, stop
 
 
+def ranked_suffixes(text: bytes, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of all suffixes, sorted by their first ``depth`` bytes, then by place, and the ranks of these bytes.
+
+    Ranks of as many bytes as a number holds are joined in pairs, so the bytes told apart double each time.
+    """
+    codes = np.append(np.frombuffer(text, np.uint8).astype(np.int64) + 1, np.zeros(WIDE, np.int64))
+    width = min(WIDE, depth)
+    keys = np.zeros(len(text), np.int64)
+    for at in range(width):
+        keys = keys << 9 | codes[at : at + len(text)]
+    while True:
+        order = np.argsort(keys, kind="stable" if width == depth else None)
+        sizes = np.append(0, np.cumsum(np.diff(keys[order]) != 0))[: len(text)]
+        if width == depth:
+            return order, sizes
+        ranks = np.empty(len(text), np.int64)
+        ranks[order] = sizes + 1
+        step = min(width, depth - width)
+        keys, width = ranks << 32, width + step
+        keys[:-step] |= ranks[step:]
+
+
 def suffix_array(text: bytes, depth: int) -> list[int]:
     """The starts of all suffixes, sorted by their first ``depth`` bytes at least."""
-    codes = np.frombuffer(text, np.uint8).astype(np.int16)
-    if not len(codes):
-        return []
-    steps = np.append(np.sign(codes[:-1] - codes[1:]), 1)
-    # Equal neighbours compare as the next two unequal bytes do; the end is less than any byte.
-    unequal = np.flatnonzero(steps)
-    larger = steps[unequal[np.searchsorted(unequal, np.arange(len(codes)))]] > 0
-    direct = sorted(np.flatnonzero(~larger).tolist(), key=lambda start: text[start : start + depth])
-    ends = np.cumsum(np.bincount(codes, minlength=256))
-    heads = np.append(0, ends[:-1]).tolist()
-    # Suffixes smaller than their successors close the bucket of their first byte.
-    order = np.full(len(codes), -1)
-    firsts = codes[direct]
-    counts = np.bincount(firsts, minlength=256)
-    order[np.arange(len(direct)) - (np.cumsum(counts) - counts)[firsts] + (ends - counts)[firsts]] = direct
-    order, larger = order.tolist(), larger.tolist()
-    order[heads[text[-1]]] = len(text) - 1
-    heads[text[-1]] += 1
-    for start in order:
-        if start > 0 and larger[start - 1]:
-            byte = text[start - 1]
-            order[heads[byte]] = start - 1
-            heads[byte] += 1
-    return order
-
-
-def repeated_windows(texts: list[bytes], length: int) -> Iterator[tuple[int, int]]:
-    """(text, start) of each window of ``length`` bytes that occurs in an earlier text or earlier in the same."""
-    joined = b"".join(texts)
+    return ranked_suffixes(text, depth)[0].tolist()
+
+
+def repeated_windows(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text and start of each window of ``length`` bytes that occurs in an earlier text or earlier in the same, in order."""
     sizes = np.array([len(text) for text in texts], np.int64)
     begins = np.cumsum(sizes) - sizes
     owner = np.repeat(np.arange(len(texts)), sizes)
-    inside = np.arange(len(joined)) - begins[owner] + length <= sizes[owner]
-    order = np.array(suffix_array(joined, length), np.int64)
-    order = order[inside[order]].tolist() if len(order) else []
-    # Adjacent suffixes with a common prefix of the length form a group; its first place in the input stays.
-    group, last = order[:1], joined[order[0] : order[0] + length] if order else b""
-    for start in [*order[1:], None]:
-        window = None if start is None else joined[start : start + length]
-        if window == last:
-            group.append(start)
-            continue
-        if len(group) > 1:
-            for place in sorted(group)[1:]:
-                yield int(owner[place]), place - int(begins[owner[place]])
-        group, last = [start], window
+    inside = np.arange(len(owner)) - begins[owner] + length <= sizes[owner]
+    order, ranks = ranked_suffixes(b"".join(texts), length)
+    order, ranks = order[inside[order]], ranks[inside[order]]
+    # Suffixes with a common prefix of the length are neighbours; the first place in the input stays.
+    places = np.sort(order[1:][ranks[1:] == ranks[:-1]])
+    return owner[places], places - begins[owner[places]]
 
 
 def cut_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -151,37 +142,45 @@ def cut_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
             yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), schema.types)), schema=schema)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by anchor and part in tables of about ``BLOCK`` bytes of text, with all rows of each part."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, (None,)):
+        held.extend([batch] if batch is not None and batch.num_rows else [])
+        if not held:
+            continue
+        table, start = pa.Table.from_batches(held), 0
+        anchors, parts = (table.column(i).to_numpy() for i in range(2))
+        bounds = np.flatnonzero((anchors[1:] != anchors[:-1]) | (parts[1:] != parts[:-1])) + 1
+        bounds = np.append(bounds, table.num_rows) if batch is None else bounds
+        sizes = np.append(0, np.cumsum(pc.binary_length(table.column(5)).to_numpy() + np.int64(1)))
+        while len(bounds):
+            at = np.searchsorted(sizes[bounds], sizes[start] + BLOCK)
+            if at == len(bounds) and batch is not None:
+                break
+            stop = int(bounds[min(at, len(bounds) - 1)])
+            yield table.slice(start, stop - start)
+            start, bounds = stop, bounds[at + 1 :]
+        held = table.slice(start).to_batches() if batch is not None else []
+
+
 def compare_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The repeated ranges among texts sorted by anchor, part and place; an empty text is a window known as a copy."""
-
-    def ranges(ids: list, marks: list, firsts: list, texts: list[bytes]) -> pa.RecordBatch:
+    for table in whole_groups(batches):
         # Rows that repeat a document bring the same places again.
-        places = np.array([ids, marks, firsts])
+        places = np.array([table.column(i).to_numpy() for i in (2, 3, 4)])
         own = np.flatnonzero(np.append(True, np.any(places[:, 1:] != places[:, :-1], axis=0)))
-        ids, marks, firsts, texts = ([column[i] for i in own] for column in (ids, marks, firsts, texts))
-        found: dict[int, list[int]] = {i: [0] for i, text in enumerate(texts) if not text}
-        for text, start in repeated_windows(texts, length):
-            found.setdefault(text, []).append(start)
-        rows = []
-        for text, starts in found.items():
-            starts = np.sort(starts)
-            breaks = np.flatnonzero(np.diff(starts) > length)
-            for a, b in zip(starts[np.append(0, breaks + 1)], starts[np.append(breaks, len(starts) - 1)]):
-                rows.append((ids[text], marks[text], firsts[text] + int(a), firsts[text] + int(b) + length))
-        columns = list(zip(*rows)) or [[], [], [], []]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "mark", "start", "stop"])
-
-    held: tuple[list, ...] = ([], [], [], [])
-    size = 0
-    for _, _, *columns in sorted_groups(batches, 2):
-        for own, more in zip(held, columns):
-            own.extend(more.tolist())
-        size += sum(map(len, columns[-1])) + len(columns[-1])
-        if size >= BLOCK:
-            yield ranges(*held)
-            held, size = ([], [], [], []), 0
-    if size:
-        yield ranges(*held)
+        (ids, marks, firsts), texts = places[:, own], table.column(5).take(pa.array(own)).to_pylist()
+        known = np.array([i for i, text in enumerate(texts) if not text], np.int64)
+        owners, starts = repeated_windows(texts, length)
+        owners, starts = np.append(owners, known), np.append(starts, np.zeros(len(known), np.int64))
+        order = np.lexsort((starts, owners))
+        owners, starts = owners[order], starts[order]
+        new = np.flatnonzero((np.diff(owners) != 0) | (np.diff(starts) > length)) + 1
+        a, b = (np.append(0, new), np.append(new, len(owners)) - 1) if len(owners) else (new, new)
+        text = owners[a]
+        columns = (ids[text], marks[text], firsts[text] + starts[a], firsts[text] + starts[b] + length)
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "mark", "start", "stop"])
 
 
 def remove_repeats(
