@@ -104,9 +104,10 @@ def nearest(
     index = hashed(few, tables, 1)
     # Large buckets are searched in blocks; each query goes to every block of its buckets.
     sizes = index.groupBy("table", "bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    index = index.join(sizes, ["table", "bucket"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    # There are no more buckets than axes; the vectors stay where they are.
+    index = index.join(F.broadcast(sizes), ["table", "bucket"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     asked = valid_vectors(queries, id_col, vector_col).distinct()
-    probing = hashed(asked, tables, probes).join(sizes, ["table", "bucket"])
+    probing = hashed(asked, tables, probes).join(F.broadcast(sizes), ["table", "bucket"])
     probing = probing.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -143,7 +144,7 @@ def nearest(
     ranked(probing, index, "table", "bucket", "block").write.parquet(work)
     found = spark.read.parquet(work)
     served = found.where(F.col("rank") == count).select(F.col("query_id").alias("id"))
-    short = asked.join(served, "id", "left_anti")
+    short = asked.join(served.hint("merge"), "id", "left_anti")
     n_short = short.count()
     if not n_short:
         return found
@@ -157,7 +158,7 @@ def nearest(
         "part",
         "block",
     )
-    return found.join(served.withColumnRenamed("id", "query_id"), "query_id", "left_semi").select(exact.columns).unionByName(exact)
+    return found.join(served.withColumnRenamed("id", "query_id").hint("merge"), "query_id", "left_semi").select(exact.columns).unionByName(exact)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
