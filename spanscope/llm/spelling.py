@@ -6,7 +6,8 @@ binary vector, and those of near words differ in at most two places.  The alphab
 into ``PARTS`` parts; each signature leaves out two of them and keeps the letters in the
 others, so near words share at least one.  Words that share a signature are joined and
 compared.  Where many words share one, they are joined by the half of the word that the
-change spares as well, which finds the same pairs.
+change spares as well, which finds the same pairs.  Tables of words grow with the corpus and
+are never broadcast: their compressed files hide how much memory that takes.
 
 A word that is far rarer than a near one is taken for a variant of it.
 """
@@ -58,13 +59,13 @@ def near_pairs(words: DataFrame, work: str) -> DataFrame:
     spark = words.sparkSession
     placed = words.select("word", F.explode(signatures(F.col("word"))).alias("key"))
     shared = placed.groupBy("key").count().where("count > 1")
-    placed.join(shared, "key").write.parquet(f"{work}/signatures")
+    placed.join(shared.hint("merge"), "key").write.parquet(f"{work}/signatures")
     met = spark.read.parquet(f"{work}/signatures")
     crowded = met.where(F.col("count") > CROWD).select("word", F.explode(halves(F.col("word"))).alias("half"), "key")
     met = met.where(F.col("count") <= CROWD).select("word", "key").unionByName(crowded.select("word", F.xxhash64("key", "half").alias("key")))
     left, right = met.withColumnRenamed("word", "a"), met.withColumnRenamed("word", "b")
     near = (F.abs(F.length("a") - F.length("b")) <= 1) & (F.levenshtein("a", "b", 1) == 1)
-    return left.join(right, "key").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    return left.join(right.hint("merge"), "key").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def follow(forms: DataFrame, work: str) -> DataFrame:
@@ -80,7 +81,7 @@ def follow(forms: DataFrame, work: str) -> DataFrame:
         if roots.where("moved").isEmpty():
             return roots.select("word", "root")
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = roots.join(further, "root", "left").select(
+        roots = roots.join(further.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")
         )
         step += 1
@@ -103,12 +104,12 @@ def spelling_variants(
     pairs = near_pairs(words.select("word"), work)
     ways = [F.struct(F.col(a).alias("word"), F.col(b).alias("near")) for a, b in ("ab", "ba")]
     both = pairs.select(F.inline(F.array(*ways)))
-    best = both.join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near").groupBy("word").agg(
+    best = both.join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near").groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("order"), "near")).alias("best")
     )
     form_n = -F.col("best.order")
     is_variant = form_n >= F.col("n") * times
-    words.join(best, "word", "left").select(
+    words.join(best.hint("merge"), "word", "left").select(
         "word",
         F.when(is_variant, F.col("best.near")).alias("form"),
         "n",
@@ -117,4 +118,4 @@ def spelling_variants(
     ).write.parquet(f"{work}/forms")
     found = spark.read.parquet(f"{work}/forms")
     roots = follow(found.where("form is not null"), work)
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
