@@ -43,14 +43,18 @@ def parse_bioc(raw: DataFrame, xml: str = "xml") -> DataFrame:
     successful response).  Rows are never dropped here.
     """
     cleaned = F.regexp_replace(F.col(xml), DOCTYPE_PATTERN, "")
-    parsed = raw.withColumn("_p", F.from_xml(cleaned, BIOC_SCHEMA, XML_OPTIONS))
+    # As rows of a generator the results are computed once, however many filters and columns read them.
+    once = F.transform(F.array(cleaned), lambda x: F.struct(
+        F.from_xml(x, BIOC_SCHEMA, XML_OPTIONS).alias("_p"), F.regexp_replace(x, OPAQUE_PATTERN, "").alias("_markup")
+    ))
+    parsed = raw.select("*", F.inline_outer(once))
     docs = F.col("_p.document")
     n_docs = F.coalesce(F.size(docs), F.lit(0))
     parsed = parsed.withColumn("_doc", F.when(n_docs == 1, F.element_at(docs, 1)))
     n_title = F.coalesce(F.size(_passages_of("title")), F.lit(0))
     n_abstract = F.coalesce(F.size(_passages_of("abstract")), F.lit(0))
     # ``from_xml`` stops at the end of the root, so what stands around the root is tested here.
-    markup = F.regexp_replace(cleaned, OPAQUE_PATTERN, "")
+    markup = F.col("_markup")
     one_root = markup.rlike(r"\A\uFEFF?\s*<collection[\s>]") & markup.rlike(r"</collection\s*>\s*\z")
     one_root = one_root & ~markup.rlike(r"</collection\s*>[^<]*<")
     reason = (
@@ -71,7 +75,7 @@ def parse_bioc(raw: DataFrame, xml: str = "xml") -> DataFrame:
         .otherwise(reason),
     )
     parsed = parsed.withColumn("parse_ok", F.col("reason").isNull())
-    return parsed.drop("_p").withColumn("_doc", F.when(F.col("parse_ok"), F.col("_doc")))
+    return parsed.drop("_p", "_markup").withColumn("_doc", F.when(F.col("parse_ok"), F.col("_doc")))
 
 
 def usable(parsed: DataFrame) -> DataFrame:

@@ -113,3 +113,9 @@ def test_keys(spark):
     assert sorted(r[0] for r in read_keys(lines).collect()) == ["123", "PMID:9"]
     rep = {r["list_name"]: tuple(r)[1:] for r in key_list_report(lines).collect()}
     assert rep["a.txt"] == (4, 1, 1, 2, 1)
+
+
+def test_payloads_are_parsed_once(spark):
+    rows = fetch_rows(spark, [(1, "3", 200, DOC3)]).repartition(2)
+    plan = bioc.passage_offsets(bioc.parse_bioc(rows))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_xml(") == 1
