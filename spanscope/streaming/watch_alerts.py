@@ -1,20 +1,18 @@
 """Alerts when a document first mentions a watched identifier.
 
-Each pair of identifier and document has a state that only says that its alert was given, so
-later fetches and redelivered copies never repeat or change it.  Each batch writes its new
-alerts to a folder of its own.  After a stop, the batch that was not finished runs again from
-the state before it and replaces that folder: no alert is lost and none comes twice.
+Each batch writes its new alerts to a folder of its own and leaves out those that earlier
+batches gave, so later fetches and redelivered copies never repeat or change one.  After a
+stop, the batch that was not finished runs again, looks at the batches before it only and
+replaces its folder: no alert is lost and none comes twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spanscope.sources import bioc
 from spanscope.sources.fetches import successful
@@ -33,34 +31,24 @@ def watched_mentions(fetches: DataFrame, ids: Iterable[str]) -> DataFrame:
     return rows.where(F.col("identifier").isin([str(i) for i in ids]))
 
 
-def _first_event():
-    """The state function, built in a closure so workers need not import this package."""
-
-    def first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if not state.exists:
-            landed_us, fetch_id = min(pair for rows in batches for pair in zip(rows["landed_us"], rows["fetch_id"]))
-            state.update((True,))
-            yield pd.DataFrame([(*key, fetch_id, landed_us)], columns=["identifier", "doc_id", "fetch_id", "landed_us"])
-
-    return first
-
-
 def start_watch_alerts(fetches: DataFrame, out_dir: str, checkpoint: str, ids: Iterable[str]) -> StreamingQuery:
     """Start to alert under ``out_dir`` when a document first mentions one of ``ids``.
 
     An alert names the first fetch to land that does so; ties go to the smaller fetch id.
     """
-    alerts = watched_mentions(fetches, ids).groupBy("identifier", "doc_id").applyInPandasWithState(
-        _first_event(), "identifier string, doc_id string, fetch_id bigint, landed_us bigint", "alerted boolean",
-        "append", GroupStateTimeout.NoTimeout,
-    )
 
     def write(batch, epoch_id, epoch):
-        rows = batch.select("identifier", "doc_id", "fetch_id", F.timestamp_micros("landed_us").alias("landed_at"))
+        first = batch.groupBy("identifier", "doc_id").agg(F.min(F.struct("landed_us", "fetch_id")).alias("first"))
+        given = read_log(batch.sparkSession, out_dir, "alerts", RESULT_SCHEMA).where(F.col("epoch") < epoch_id)
+        # A mention without an identifier is no alert, so both keys can be compared; null ids of documents are equal.
+        new = first.alias("new").join(
+            given.alias("old"), (F.col("new.identifier") == F.col("old.identifier")) & F.col("new.doc_id").eqNullSafe(F.col("old.doc_id")), "left_anti"
+        )
+        rows = new.select("identifier", "doc_id", "first.fetch_id", F.timestamp_micros("first.landed_us").alias("landed_at"))
         write_epoch(rows, out_dir, "alerts", epoch)
 
     return (
-        alerts.writeStream.option("checkpointLocation", checkpoint)
+        watched_mentions(fetches, ids).writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(epoch_writer(out_dir, write))
         .start()
     )
