@@ -5,7 +5,7 @@ import math
 import random
 
 from spanscope.operators.graph import connected_components, pagerank
-from spanscope.operators.similarity import similar_profiles, similar_sets
+from spanscope.operators.similarity import similar_profiles, similar_sets, similar_small_sets
 
 
 def test_components(spark):
@@ -77,3 +77,16 @@ def test_similar_profiles_exact(spark):
             want[a, b] = len(common), cosine
     assert got.keys() == want.keys()
     assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-12 for k in want)
+
+
+def test_similar_small_sets_equal_brute_force(spark):
+    rng = random.Random(5)
+    sets = {f"k{i:03}": {f"x{int(20 * rng.random() ** 2)}" for _ in range(rng.randint(1, 9))} for i in range(150)}
+    sets |= {"k200": sets["k001"], "k201": {f"x{i}" for i in range(20)}, "k202": {f"x{i}" for i in range(1, 13)}}
+    rows = spark.createDataFrame([(k, x) for k, xs in sets.items() for x in sets[k]], "k string, x string")
+    for threshold, least in ((0.4, 3), (0.4, 1), (0.75, 1)):
+        jaccard = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        expected = [(a, b, jaccard(a, b)) for a in sets for b in sets if a < b and min(len(sets[a]), len(sets[b])) >= least and jaccard(a, b) >= threshold]
+        for large in (6, 24):
+            found = similar_small_sets(rows, "k", "x", threshold, least, large, slice_rows=5)
+            assert sorted(map(tuple, found.collect())) == sorted(expected)
