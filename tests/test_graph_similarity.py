@@ -5,7 +5,7 @@ import math
 import random
 
 from spanscope.operators.graph import connected_components, pagerank
-from spanscope.operators.similarity import similar_profiles, similar_sets, similar_small_sets
+from spanscope.operators.similarity import similar_arrays, similar_profiles, similar_sets, similar_small_sets
 
 
 def test_components(spark):
@@ -90,3 +90,15 @@ def test_similar_small_sets_equal_brute_force(spark):
         for large in (6, 24):
             found = similar_small_sets(rows, "k", "x", threshold, least, large, slice_rows=5)
             assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_similar_arrays_are_dealt_out_to_more_tasks_as_they_grow(spark, monkeypatch):
+    rng = random.Random(6)
+    sets = {f"k{i:03}": {rng.randrange(12) for _ in range(6)} | {100 + i} for i in range(60)}
+    rows = spark.createDataFrame([(k, list(xs)) for k, xs in sets.items()], "k string, xs array<long>")
+    dealt, plain = [], type(rows).repartition
+    monkeypatch.setattr(type(rows), "repartition", lambda table, tasks, *columns: dealt.append(tasks) or plain(table, tasks, *columns))
+    found = similar_arrays(rows, "k", "xs", 0.6, task_rows=20)
+    jaccard = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    assert sorted(map(tuple, found.collect())) == [(a, b, jaccard(a, b)) for a, b in itertools.combinations(sorted(sets), 2) if jaccard(a, b) >= 0.6]
+    assert min(dealt) > sum(map(len, sets.values())) / 20 - 1
