@@ -243,8 +243,9 @@ def dictionary_tagging(spark: SparkSession, data_dir: str, min_length: int = 3)
 
     Matching is a join, not a scan per form: each form is keyed by its first run
     of letters and digits, the texts are cut into such runs with their offsets, and
-    the two meet on equal runs; candidates are then checked against the text.
-    The rare forms without any letter or digit meet the texts on their first character.
+    the two meet on equal runs.  The rare forms without any letter or digit are keyed by their first character.
+    Candidates meet their text and its mentions once; those that overlap a mention
+    are left out before the others are checked against the text.
     """
     from spanscope.operators.tokens import letter_digit_runs
 
@@ -256,43 +257,30 @@ def dictionary_tagging(spark: SparkSession, data_dir: str, min_length: int = 3)
         F.min(F.struct((-F.col("n")).alias("neg_n"), "identifier", "annot_type")).alias("b")
     )
     first_run = F.regexp_extract("form", LETTER_OR_DIGIT + "+", 0)
+    before_run = F.length(F.regexp_extract("form", "^[^\\p{L}\\p{Nd}]*", 0)).cast("bigint")
     dictionary = best.select(
         "form", F.col("b.identifier").alias("identifier"), F.col("b.annot_type").alias("annot_type"),
-        first_run.alias("_run"),
-        F.length(F.regexp_extract("form", "^[^\\p{L}\\p{Nd}]*", 0)).cast("bigint").alias("_k"),
+        F.when(first_run == "", F.substring("form", 1, 1)).otherwise(first_run).alias("token"),
+        F.when(first_run == "", 0).otherwise(before_run).alias("_k"),
     )
-    symbols = dictionary.where("_run = ''").withColumn("_first", F.substring("form", 1, 1))
-    dictionary = dictionary.where("_run != ''")
 
     t = texts(spark, data_dir)
-    runs = letter_digit_runs(t)
-    cand = runs.join(dictionary, runs["token"] == dictionary["_run"], "inner").select(
+    cand = letter_digit_runs(t, min_symbols=max(min_length, 1)).join(dictionary, "token").select(
         "doc_id", "form", "identifier", "annot_type", (F.col("start") - F.col("_k")).alias("start_offset")
+    ).withColumn("end_offset", F.col("start_offset") + F.length("form")).where("start_offset >= 0")
+    mentions = ents.where(F.col("start_offset") < F.col("end_offset")).groupBy("doc_id").agg(
+        F.collect_set(F.struct(F.col("start_offset").alias("s"), F.col("end_offset").alias("e"))).alias("mentions")
     )
-    characters = t.select("doc_id", F.posexplode(F.split("text", "")).alias("start", "_first"))
-    cand = cand.unionByName(characters.join(F.broadcast(symbols), "_first").select(
-        "doc_id", "form", "identifier", "annot_type", F.col("start").cast("bigint").alias("start_offset")
-    )).withColumn("end_offset", F.col("start_offset") + F.length("form"))
-    cand = cand.where(F.col("start_offset") >= 0)
-    checked = cand.join(t, "doc_id", "inner")
     s, e, text = F.col("start_offset"), F.col("end_offset"), F.col("text")
+    known = F.coalesce(F.exists("mentions", lambda m: (m["s"] < e) & (s < m["e"])), F.lit(False))
     prev_ok = (s == 0) | ~text.substr(s.cast("int"), F.lit(1)).rlike("^" + LETTER_OR_DIGIT + "$")
     next_ok = (e >= F.length(text)) | ~text.substr((e + 1).cast("int"), F.lit(1)).rlike("^" + LETTER_OR_DIGIT + "$")
-    found = checked.where((covered_text(text, s, e) == F.col("form")) & (e <= F.length(text)) & prev_ok & next_ok).drop("text")
-
-    mentions = ents.where(F.col("start_offset") < F.col("end_offset")).select(
-        F.col("doc_id").alias("m_doc"), F.col("start_offset").alias("m_s"), F.col("end_offset").alias("m_e")
-    ).dropDuplicates().withColumn("_mbin", F.explode(F.sequence(F.floor(F.col("m_s") / BIN_WIDTH), F.floor((F.col("m_e") - 1) / BIN_WIDTH))))
-    occ = found.withColumn("_bin", F.explode(F.sequence(F.floor(F.col("start_offset") / BIN_WIDTH), F.floor((F.col("end_offset") - 1) / BIN_WIDTH))))
-    hit = occ.join(
-        mentions,
-        (occ["doc_id"] == mentions["m_doc"]) & (occ["_bin"] == mentions["_mbin"])
-        & (occ["start_offset"] < mentions["m_e"]) & (mentions["m_s"] < occ["end_offset"]),
-        "left_semi",
-    ).select("doc_id", "start_offset", "end_offset", "form")
-    return found.join(hit, ["doc_id", "start_offset", "end_offset", "form"], "left_anti").select(
-        "doc_id", F.col("start_offset").cast("bigint"), F.col("end_offset").cast("bigint"), "form", "identifier", "annot_type"
-    ).dropDuplicates(["doc_id", "start_offset", "end_offset", "form"])
+    missed = cand.join(t.join(mentions, "doc_id", "left"), "doc_id").where(
+        F.when(known, False).otherwise((covered_text(text, s, e) == F.col("form")) & (e <= F.length(text)) & prev_ok & next_ok)
+    )
+    return missed.select("doc_id", "start_offset", "end_offset", "form", "identifier", "annot_type").dropDuplicates(
+        ["doc_id", "start_offset", "end_offset", "form"]
+    )
 
 
 # ---------------------------------------------------------------- reference SQL

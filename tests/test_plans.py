@@ -42,3 +42,8 @@ def test_dictionary_tagging_of_forms_without_letters(spark, tmp_path):
     spark.createDataFrame([mention], schema).write.parquet(str(tmp_path / "entity_spans.parquet"))
     found = sorted(text_reports.dictionary_tagging(spark, str(tmp_path)).collect())
     assert [tuple(row) for row in found] == [("b", at, at + 3, "+/-", "7", "gene") for at in (2, 18, 23)]
+
+
+def test_dictionary_tagging_cuts_texts_once(spark):
+    plan = plan_of(text_reports.dictionary_tagging(spark, os.path.join(data_root(), "sf0.01")))
+    assert plan.count("MapInPandas") == 1
