@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spanscope.functions.properties import property_value
 from spanscope.functions.text import covered_text
 from spanscope.plans.common import entities, sections, sentences, texts
+from spanscope.tables import work_dir
 
 HELD_OUT_BUCKETS = 5
 
@@ -94,9 +95,12 @@ def term_embeddings(
     A sentence contributes its lower-cased words and, as single tokens prefixed
     ``ent:``, the surface forms of the mentions inside it.  The vocabulary is held in
     memory; raise ``min_count`` for a corpus with very many rare words.  Output:
-    ``term, kind ('word' or 'entity'), vector``.
+    ``term, kind ('word' or 'entity'), vector``.  The tokens are read several times, so they are
+    written to the shared work folder first.
     """
-    tokens = _sentence_tokens(spark, data_dir)
+    path = work_dir(spark, "sentence-tokens")
+    _sentence_tokens(spark, data_dir).write.parquet(path)
+    tokens = spark.read.parquet(path)
     # Parts train side by side and are averaged after each of the passes, whose number is fixed.
     parts = 1 + tokens.count() // 200_000
     word2vec = Word2Vec(vectorSize=size, minCount=min_count, inputCol="tokens", outputCol="v", seed=seed)
