@@ -121,12 +121,16 @@ def abstract_topics(
 
     Abstracts are the text under each document's abstract span; words are lower-cased
     runs of letters.  The model, which is held in memory, knows the ``vocabulary`` most frequent ones.  Output:
-    ``doc_id, topic (most likely), mixture (array of k weights)``.
+    ``doc_id, topic (most likely), mixture (array of k weights)``.  The words are read several
+    times, so they are written to the shared work folder first.
     """
     abstracts = sections(spark, data_dir).where(F.col("annot_type") == "abstract").select("doc_id", "start_offset", "end_offset").dropDuplicates(["doc_id"])
     j = abstracts.join(texts(spark, data_dir), "doc_id").select(
         "doc_id", F.regexp_extract_all(F.lower(covered_text("text", "start_offset", "end_offset")), F.lit(r"\p{L}+"), 0).alias("words")
     )
+    path = work_dir(spark, "abstract-words")
+    j.write.parquet(path)
+    j = spark.read.parquet(path)
     cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, minDF=1.0).fit(j)
     bags = cv.transform(j).select("doc_id", "features").persist()
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features").fit(bags)

@@ -9,7 +9,7 @@ class Fitted(Exception):
     """Ends a job where it would start to learn."""
 
 
-@pytest.mark.parametrize(("job", "learner"), [("term_embeddings", "Word2Vec")])
+@pytest.mark.parametrize(("job", "learner"), [("term_embeddings", "Word2Vec"), ("abstract_topics", "CountVectorizer")])
 def test_learners_read_stored_words(spark, sf001, monkeypatch, job, learner):
     plans = []
 
