@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 from spanscope.tables import ensure_checkpoint_dir, work_dir
 
 
-def _undirected(edges: DataFrame, src: str, dst: str, weight: str | None = None) -> DataFrame:
-    cols = [F.col(src).alias("src"), F.col(dst).alias("dst")]
-    back = [F.col(dst).alias("src"), F.col(src).alias("dst")]
-    if weight is not None:
-        cols.append(F.col(weight).cast("double").alias("w"))
-        back.append(F.col(weight).cast("double").alias("w"))
-    return edges.select(*cols).unionByName(edges.select(*back))
+def _undirected(edges: DataFrame, src: str, dst: str, weight: str) -> DataFrame:
+    """Each edge in both directions, from one pass over the edges."""
+    w = F.col(weight).cast("double").alias("w")
+    ways = [F.struct(F.col(a).alias("src"), F.col(b).alias("dst"), w) for a, b in ((src, dst), (dst, src))]
+    return edges.select(F.inline(F.array(*ways)))
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -128,19 +126,23 @@ def pagerank(
     without teleport, and runs in blocks of ``block`` lazy rounds; each block ends
     with a checkpoint.  It stops once the L1 change over the block is below ``tol``,
     which it always reaches, as each round shrinks the change by ``damping``.
+
+    The edges are computed once.  Their transition probabilities stay dealt out by source
+    for all rounds, so a round shuffles only what the nodes pass on.
     """
     if not 0 <= damping < 1:
         raise ValueError("the damping must be at least 0 and less than 1")
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    e = _undirected(edges, src, dst, weight)
+    e = _undirected(edges, src, dst, weight).checkpoint()
     out_w = e.groupBy("src").agg(F.sum("w").alias("w_total"))
-    trans = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_total")).alias("p")).checkpoint()
     total = out_w.agg(F.sum("w_total")).first()[0]
     n = out_w.count()
     ranks = out_w.select(F.col("src").alias("node"), (F.col("w_total") / F.lit(total)).alias("rank")).checkpoint()
     if not n:
         return ranks
+    # Unlike a checkpoint, a persisted table keeps its partitioning.
+    trans = e.repartition("src").join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_total")).alias("p")).persist()
     base = (1.0 - damping) / n
     while True:
         new = ranks
@@ -154,6 +156,7 @@ def pagerank(
         delta = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new
         if delta < tol:
+            trans.unpersist()
             return ranks
 
 

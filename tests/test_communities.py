@@ -73,3 +73,9 @@ def test_planted_groups_and_a_star(spark):
 def test_identifiers(spark, sf001):
     edges = [tuple(row) for row in cooccurrence_edges(spark, sf001).select("identifier_a", "identifier_b", "n_sentences").collect()]
     check(edges, {row.identifier: row.community for row in entity_communities(spark, sf001).collect()})
+
+
+def test_edges_are_counted_once(spark, sf001):
+    """What reads the edges again doesn't count them again from the layers."""
+    read = cooccurrence_edges(spark, sf001).inputFiles()
+    assert read and not [path for path in read if "_spans.parquet" in path]

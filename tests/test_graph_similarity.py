@@ -4,6 +4,8 @@ import itertools
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from spanscope.operators.graph import connected_components, pagerank
 from spanscope.operators.similarity import similar_arrays, similar_profiles, similar_sets, similar_small_sets
 
@@ -31,6 +33,19 @@ def test_pagerank_fixed_point(spark):
     assert all(abs(got[v] - r[v]) < 1e-8 for v in r)
 
 
+def test_pagerank_computes_its_edges_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def weigh(weight):
+        computed.add(1)
+        return weight
+
+    df = spark.createDataFrame([("a", "b", 2.0), ("b", "c", 1.0), ("c", "a", 1.0)], "src string, dst string, weight double")
+    weighed = df.select("src", "dst", F.udf(weigh, "double")("weight").alias("weight"))
+    assert pagerank(weighed.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))).count() == 3
+    assert computed.value == 3
+
+
 def test_similar_sets_exact(spark):
     rnd = random.Random(5)
     sets = {f"k{i}": set(rnd.sample(range(12), rnd.randint(1, 6))) for i in range(40)}
